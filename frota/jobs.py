@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frota.plans import gold, silver
+from frota.operators import names, quality, sensitive
+from frota.plans import analytics, gold, runlog, silver
 from frota.tables import read_table
 
 
@@ -40,3 +41,167 @@ def vehicle_360(spark: SparkSession, root: str) -> DataFrame:
     """Latest-month priced vehicles with theft risk and insurance statistics."""
     return gold.vehicle_360(silver_prices(spark, root), silver_risk(spark, root),
                             quote_stats(spark, root))
+
+
+def _view(spark: SparkSession, root: str) -> DataFrame:
+    return vehicle_360(spark, root)
+
+
+# ------------------------------------------------------------- analytics ---
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean price per vehicle version and change from the prior month."""
+    return analytics.price_history(silver_prices(spark, root))
+
+
+def price_change_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle-months whose mean price moved more than 10 %."""
+    return analytics.price_change_alerts(price_history(spark, root))
+
+
+def price_last_12_months(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve latest monthly mean prices per vehicle, side by side."""
+    return analytics.price_last_12_months(price_history(spark, root))
+
+
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Three-month linear-trend price forecast per vehicle version."""
+    return analytics.price_forecast(price_history(spark, root))
+
+
+def brand_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank price quartiles per brand and month."""
+    return analytics.brand_price_quantiles(silver_prices(spark, root))
+
+
+def brand_price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based price quartiles per brand and month."""
+    return analytics.brand_price_quantiles_approx(silver_prices(spark, root))
+
+
+def approx_distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct vehicle versions priced per month."""
+    return analytics.approx_distinct_vehicles(silver_prices(spark, root))
+
+
+def depreciation_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean latest-month price by brand and age, relative to new vehicles."""
+    return analytics.depreciation_by_age(_view(spark, root))
+
+
+def depreciation_curve_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential depreciation fit per brand with the yearly loss of value."""
+    return analytics.depreciation_curve_fit(_view(spark, root))
+
+
+def brand_summary_360(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand of the latest month: counts, means and risk-bucket counts."""
+    return analytics.brand_summary_360(_view(spark, root))
+
+
+def premium_to_value_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 latest-month vehicles dearest to insure relative to price."""
+    return analytics.premium_to_value_ranking(_view(spark, root))
+
+
+def key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-month price keys with an exact risk key and a quote key."""
+    return analytics.key_coverage(_view(spark, root), silver_prices(spark, root),
+                                  silver_risk(spark, root), quote_stats(spark, root))
+
+
+def theft_risk_top_models(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten models by theft index within each risk brand."""
+    return analytics.theft_risk_top_models(silver_risk(spark, root))
+
+
+def risk_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of each vehicle's theft figures."""
+    return analytics.risk_history(read_table(spark, root, "raw_susep"))
+
+
+def insurer_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes, vehicles, mean premium and share per insurer and month."""
+    quotes = silver.silver_quotes(read_table(spark, root, "raw_seguros"), keep_quote_time=True)
+    return analytics.insurer_market_share(quotes)
+
+
+def quote_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes far (3x) from the median premium of the same vehicle."""
+    return analytics.quote_outliers(silver_quotes(spark, root))
+
+
+def silver_prices_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Silver prices with repeated loads removed (latest load wins)."""
+    return analytics.silver_prices_dedup(silver_prices(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Price files loaded more than 31 days after their month's end."""
+    return analytics.late_arrivals(silver_prices(spark, root))
+
+
+def holder_vehicle_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Masked policyholders with their vehicle's theft risk and quote figures."""
+    return gold.holder_vehicle_risk(read_table(spark, root, "policyholders"),
+                                    silver_risk(spark, root), quote_stats(spark, root))
+
+
+# ------------------------------------------------------------ governance ---
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One run-log row per run folded from the run events."""
+    return runlog.run_log(read_table(spark, root, "run_events"))
+
+
+def job_health(spark: SparkSession, root: str) -> DataFrame:
+    """OK / WARN / FAIL per job as of the newest event."""
+    return runlog.job_health(read_table(spark, root, "run_events"))
+
+
+def stuck_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs without an end more than six hours after they started."""
+    return runlog.stuck_runs(read_table(spark, root, "run_events"))
+
+
+def job_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, failures and the most common error per job and day."""
+    return runlog.job_failure_summary(run_log(spark, root))
+
+
+def job_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Duration percentiles of successful runs per job."""
+    return runlog.job_duration_stats(run_log(spark, root))
+
+
+def mask_sensitive(spark: SparkSession, root: str) -> DataFrame:
+    """Policyholders with tax ids, plates, mails and phones masked."""
+    return sensitive.mask_sensitive(read_table(spark, root, "policyholders"))
+
+
+def scan_sensitive(spark: SparkSession, root: str) -> DataFrame:
+    """Sensitive-pattern hits per text column of the policyholder table."""
+    return sensitive.scan_sensitive(read_table(spark, root, "policyholders"))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the three bronze tables."""
+    out = None
+    for t in ["raw_fipe", "raw_susep", "raw_seguros"]:
+        part = quality.quality_report(read_table(spark, root, t), t)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def brand_alias_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw brand spellings per source with canonical brand and row count."""
+    return names.brand_alias_audit({
+        "fipe": read_table(spark, root, "raw_fipe"),
+        "susep": read_table(spark, root, "raw_susep"),
+        "seguros": read_table(spark, root, "raw_seguros"),
+    })
+
+
+def risk_name_split(spark: SparkSession, root: str) -> DataFrame:
+    """Brand/model split and model key of each distinct raw risk name."""
+    return names.risk_name_split(read_table(spark, root, "raw_susep"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frota.operators import names, quality, sensitive
 from frota.plans import analytics, gold, runlog, silver
+from frota.sources import landed_csv, price_api
 from frota.tables import read_table
 
 
@@ -205,3 +206,70 @@ def brand_alias_audit(spark: SparkSession, root: str) -> DataFrame:
 def risk_name_split(spark: SparkSession, root: str) -> DataFrame:
     """Brand/model split and model key of each distinct raw risk name."""
     return names.risk_name_split(read_table(spark, root, "raw_susep"))
+
+
+# ------------------------------------------------------------ landed CSV ---
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landed_csv")
+
+
+def bronze_ingest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed price CSV as one bronze price table with lineage."""
+    return landed_csv.bronze_rows(_landed(spark, root), "fipe")
+
+
+def bronze_ingest_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed theft-risk CSV as one bronze risk table with lineage."""
+    return landed_csv.bronze_rows(_landed(spark, root), "susep")
+
+
+def bronze_ingest_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed quote CSV as one bronze quote table with lineage."""
+    return landed_csv.bronze_rows(_landed(spark, root), "seguros")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of the newest landed file of each source."""
+    return landed_csv.latest_snapshot(_landed(spark, root))
+
+
+def landed_file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Header, encoding marks, line count and column drift per landed file."""
+    return landed_csv.file_profile(_landed(spark, root)).drop("modified_at")
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct header layouts per source with file counts and dates."""
+    return landed_csv.schema_drift_report(landed_csv.file_profile(_landed(spark, root)))
+
+
+# ---------------------------------------------------------- price service ---
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_api_responses")
+
+
+def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable price-service responses with the reason."""
+    return price_api.response_quarantine(_responses(spark, root))
+
+
+def current_reference(spark: SparkSession, root: str) -> DataFrame:
+    """The reference table code of each reference-list response."""
+    return price_api.current_reference(_responses(spark, root))
+
+
+def vehicle_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Brand, model and year-fuel lists flattened to one row per version."""
+    return price_api.vehicle_catalog(_responses(spark, root))
+
+
+def price_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Price records from the landed price-service responses."""
+    return price_api.price_records(_responses(spark, root))
+
+
+def capped_price_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Price records limited to 90 brands, 20 models each and 1 year each."""
+    return price_api.price_records(_responses(spark, root), brand_cap=90, model_cap=20, year_cap=1)

@@ -7,8 +7,9 @@ the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from frota.operators import names, quality, sensitive
+from frota.operators import matching, names, quality, sensitive
 from frota.plans import analytics, gold, runlog, silver
 from frota.sources import landed_csv, price_api
 from frota.tables import read_table
@@ -273,3 +274,69 @@ def price_extract(spark: SparkSession, root: str) -> DataFrame:
 def capped_price_extract(spark: SparkSession, root: str) -> DataFrame:
     """Price records limited to 90 brands, 20 models each and 1 year each."""
     return price_api.price_records(_responses(spark, root), brand_cap=90, model_cap=20, year_cap=1)
+
+
+# -------------------------------------------------------------- matching ---
+
+def _risk_and_catalog(spark: SparkSession, root: str):
+    left = matching.risk_names(silver_risk(spark, root))
+    catalog = matching.catalog_names(silver_prices(spark, root))
+    return left, catalog
+
+
+def name_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity of each risk model key to each catalog key of its brand."""
+    left, catalog = _risk_and_catalog(spark, root)
+    return matching.name_similarity(left, catalog)
+
+
+def brand_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Five most similar catalog brands per canonical risk brand."""
+    left, catalog = _risk_and_catalog(spark, root)
+    return matching.brand_candidates(left, catalog)
+
+
+def name_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Best catalog vehicle, scores and review status per risk row."""
+    return matching.name_mapping(silver_risk(spark, root), silver_prices(spark, root))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """The name mapping in review order with positions."""
+    return matching.review_queue(name_mapping(spark, root))
+
+
+def crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct risk-to-catalog name pairs with normalised join keys."""
+    return matching.crosswalk(name_mapping(spark, root))
+
+
+def match_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Name-match outcomes per canonical risk brand."""
+    return matching.match_status_summary(name_mapping(spark, root))
+
+
+def vehicle_360_matched(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle view with risk found through the name mapping on a miss."""
+    prices, risk = silver_prices(spark, root), silver_risk(spark, root)
+    mapping = matching.name_mapping(risk, prices)
+    return gold.vehicle_360_matched(prices, risk, quote_stats(spark, root), mapping)
+
+
+def mapping_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Risk names whose best match or status changed between two load times.
+
+    The later time is the newest load of either source and the earlier one
+    180 days before it.
+    """
+    raw_susep, raw_fipe = read_table(spark, root, "raw_susep"), read_table(spark, root, "raw_fipe")
+    t2 = raw_susep.select("data_ingestao").unionByName(raw_fipe.select("data_ingestao")) \
+        .select(F.max("data_ingestao")).scalar()
+    t1 = t2 - F.make_dt_interval(days=F.lit(180))
+
+    def mapping_at(t):
+        risk = silver.silver_risk(raw_susep.where(F.col("data_ingestao") <= t), run_ts=t)
+        prices = silver.silver_prices(raw_fipe.where(F.col("data_ingestao") <= t))
+        return matching.name_mapping(risk, prices)
+
+    return matching.mapping_drift(mapping_at(t1), mapping_at(t2))

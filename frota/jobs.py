@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from frota.operators import matching, names, quality, sensitive
 from frota.plans import analytics, gold, runlog, silver
-from frota.sources import landed_csv, price_api
+from frota.sources import landed_csv, price_api, risk_pages
 from frota.tables import read_table
 
 
@@ -340,3 +340,8 @@ def mapping_drift(spark: SparkSession, root: str) -> DataFrame:
         return matching.name_mapping(risk, prices)
 
     return matching.mapping_drift(mapping_at(t1), mapping_at(t2))
+
+
+def risk_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Risk records from the fetched theft-ranking pages."""
+    return risk_pages.risk_records(read_table(spark, root, "risk_pages"))

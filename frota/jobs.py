@@ -6,13 +6,16 @@ the caller acts on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.operators import matching, names, quality, sensitive
 from frota.plans import analytics, gold, runlog, silver
 from frota.sources import landed_csv, price_api, risk_pages
-from frota.tables import read_table
+from frota.streaming import streams
+from frota.tables import read_table, table_path
 
 
 # ---------------------------------------------------------------- silver ---
@@ -345,3 +348,38 @@ def mapping_drift(spark: SparkSession, root: str) -> DataFrame:
 def risk_extract(spark: SparkSession, root: str) -> DataFrame:
     """Risk records from the fetched theft-ranking pages."""
     return risk_pages.risk_records(read_table(spark, root, "risk_pages"))
+
+
+# ------------------------------------------------------------- streaming ---
+
+def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV files ingested by the checkpointed stream, one row per line."""
+    base = streams.fresh_folder(spark, "bronze-stream")
+    out = os.path.join(base, "bronze")
+    streams.bronze_ingest_stream(spark, table_path(root, "landed_csv"), out, os.path.join(base, "checkpoint"))
+    return streams.read_bronze_stream_output(spark, out)
+
+
+def price_extract_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Price records kept current by the checkpointed response stream."""
+    base = streams.fresh_folder(spark, "price-stream")
+    out = os.path.join(base, "records")
+    streams.price_extract_stream(spark, table_path(root, "price_api_responses"), os.path.join(base, "store"),
+                                 out, os.path.join(base, "quarantine"), os.path.join(base, "checkpoint"))
+    return streams.read_price_stream_output(spark, out)
+
+
+def quote_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Quote statistics kept current by the checkpointed quote stream."""
+    base = streams.fresh_folder(spark, "quote-stream")
+    out = os.path.join(base, "stats")
+    streams.quote_stats_stream(spark, table_path(root, "raw_seguros"), out, os.path.join(base, "checkpoint"))
+    return spark.read.parquet(out)
+
+
+def run_log_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run log kept current by the checkpointed event stream."""
+    base = streams.fresh_folder(spark, "runlog-stream")
+    out = os.path.join(base, "run_log")
+    streams.run_log_stream(spark, table_path(root, "run_events"), out, os.path.join(base, "checkpoint"))
+    return streams.read_run_log_output(spark, out)

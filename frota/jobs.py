@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.operators import matching, names, quality, sensitive
-from frota.plans import analytics, gold, runlog, silver
+from frota.functions import text as tx
+from frota.operators import clusters, matching, names, ngram, quality, sensitive
+from frota.plans import analytics, gold, incremental, runlog, silver
 from frota.sources import landed_csv, price_api, risk_pages
 from frota.streaming import streams
 from frota.tables import read_table, table_path
@@ -383,3 +384,63 @@ def run_log_stream(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(base, "run_log")
     streams.run_log_stream(spark, table_path(root, "run_events"), out, os.path.join(base, "checkpoint"))
     return streams.read_run_log_output(spark, out)
+
+
+# --------------------------------------------------------- incremental ---
+
+def _midpoint_ingestion(df: DataFrame):
+    """Load time halfway between the first and the last load of a table."""
+    r = df.select(F.min("data_ingestao").alias("a"), F.max("data_ingestao").alias("b")).first()
+    return r["a"] + (r["b"] - r["a"]) / 2
+
+
+def silver_risk_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Silver risk stored from loads before the midpoint, then merged with the rest."""
+    raw = read_table(spark, root, "raw_susep")
+    run_ts = raw.select(F.max("data_ingestao")).first()[0]
+    cutoff = _midpoint_ingestion(raw)
+    path = os.path.join(streams.fresh_folder(spark, "silver-risk-merge"), "silver_risk")
+    incremental.write_risk_table(silver.silver_risk(raw.where(F.col("data_ingestao") < cutoff), run_ts), path)
+    incremental.merge_risk_batch(spark, path, raw.where(F.col("data_ingestao") >= cutoff), run_ts)
+    return incremental.read_risk_table(spark, path)
+
+
+def silver_prices_append(spark: SparkSession, root: str) -> DataFrame:
+    """Silver prices stored from loads before the midpoint, then new files appended."""
+    raw = read_table(spark, root, "raw_fipe")
+    cutoff = _midpoint_ingestion(raw)
+    path = os.path.join(streams.fresh_folder(spark, "silver-prices-append"), "silver_prices")
+    silver.silver_prices(raw.where(F.col("data_ingestao") < cutoff)).write.mode("overwrite").parquet(path)
+    incremental.append_new_price_files(spark, path, raw)
+    return spark.read.parquet(path).select(*silver.SILVER_PRICE_COLUMNS)
+
+
+def price_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reference month written as a stamped CSV snapshot, read back."""
+    prices = silver_prices(spark, root)
+    month = prices.select(F.max("data_referencia")).first()[0]
+    run_ts = read_table(spark, root, "raw_fipe").select(F.max("data_ingestao")).first()[0]
+    folder = incremental.export_price_snapshot(spark, prices, month, run_ts,
+                                               streams.fresh_folder(spark, "price-snapshot"))
+    return incremental.read_csv_snapshot(spark, folder, incremental.SNAPSHOT_SCHEMA)
+
+
+# -------------------------------------------------------------- entities ---
+
+def name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle names of all sources grouped into similarity clusters per brand."""
+    sources = [silver_prices(spark, root).select("marca", "modelo"),
+               silver_risk(spark, root).select("marca", "modelo"),
+               read_table(spark, root, "raw_seguros").select("marca", "modelo")]
+    names_ = None
+    for s in sources:
+        part = s.select(tx.canonical_brand("marca").alias("marca_norm"), tx.model_key("modelo").alias("modelo_chave"))
+        names_ = part if names_ is None else names_.unionByName(part)
+    return clusters.name_clusters(names_)
+
+
+def approx_name_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Risk-to-catalog name pairs with 3-gram Jaccard >= 0.6 across brands."""
+    left, catalog = _risk_and_catalog(spark, root)
+    nome = F.concat_ws(" ", "marca_norm", "modelo_norm").alias("nome")
+    return ngram.similar_name_pairs(left.select(nome), catalog.select(nome))

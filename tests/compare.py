@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -49,9 +49,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(x):
+    if isinstance(x, float):
+        x = round(x, 4)
+    elif isinstance(x, tuple):
+        x = tuple(_sort_key(y) for y in x)
+    return (x is None, str(type(x)), x if x is not None else 0)
+
+
 def _rows(records) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -69,4 +85,4 @@ def assert_same(df, root: str, name: str, sql: str | None = None) -> None:
     want = duck_rows(root, name, sql)
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)} expected"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"{name}: row {i} differs\n got  {a}\n want {b}"
+        assert _close(a, b), f"{name}: row {i} differs\n got  {a}\n want {b}"

@@ -15,6 +15,7 @@ from frota.functions import text as tx
 from frota.operators import clusters, matching, names, ngram, quality, sensitive
 from frota.plans import analytics, gold, incremental, runlog, silver
 from frota.sources import landed_csv, price_api, risk_pages
+from frota.session import materialize
 from frota.streaming import streams
 from frota.tables import read_table, table_path
 
@@ -283,8 +284,8 @@ def capped_price_extract(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- matching ---
 
 def _risk_and_catalog(spark: SparkSession, root: str):
-    left = matching.risk_names(silver_risk(spark, root))
-    catalog = matching.catalog_names(silver_prices(spark, root))
+    left = materialize(matching.risk_names(silver_risk(spark, root)))
+    catalog = materialize(matching.catalog_names(silver_prices(spark, root)))
     return left, catalog
 
 
@@ -434,9 +435,10 @@ def name_clusters(spark: SparkSession, root: str) -> DataFrame:
                read_table(spark, root, "raw_seguros").select("marca", "modelo")]
     names_ = None
     for s in sources:
-        part = s.select(tx.canonical_brand("marca").alias("marca_norm"), tx.model_key("modelo").alias("modelo_chave"))
+        part = s.select("marca", "modelo").distinct().select(
+            tx.canonical_brand("marca").alias("marca_norm"), tx.model_key("modelo").alias("modelo_chave"))
         names_ = part if names_ is None else names_.unionByName(part)
-    return clusters.name_clusters(names_)
+    return clusters.name_clusters(materialize(names_.distinct()))
 
 
 def approx_name_candidates(spark: SparkSession, root: str) -> DataFrame:

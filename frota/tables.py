@@ -30,5 +30,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table of a data folder, spread over all cores when small.
+
+    A large table arrives in many file splits and is read as is. A table
+    stored in fewer splits than the cluster has cores (a few row groups) is
+    redistributed once, so the expression-heavy stages that follow the scan
+    use every core instead of one per row group.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df

@@ -13,7 +13,8 @@ WITH src AS (
     TRY_CAST(nullif(regexp_replace(replace(replace(indice_roubo_percentual, '.', ''), ',', '.'), '[^0-9.\-]', '', 'g'), '') AS DOUBLE) AS indice_roubo_pct,
     TRY_CAST(nullif(regexp_replace(replace(replace(veiculos_expostos, '.', ''), ',', '.'), '[^0-9.\-]', '', 'g'), '') AS DOUBLE) AS veiculos_expostos,
     TRY_CAST(nullif(regexp_replace(replace(replace(numero_sinistros, '.', ''), ',', '.'), '[^0-9.\-]', '', 'g'), '') AS DOUBLE) AS sinistros,
-    coalesce(data_extracao, (SELECT max(data_ingestao) FROM raw_susep)) AS data_extracao
+    coalesce(data_extracao, (SELECT max(data_ingestao) FROM raw_susep)) AS data_extracao,
+    data_extracao IS NOT NULL AS extracao_informada
   FROM src
 )
 SELECT
@@ -22,6 +23,6 @@ SELECT
     'áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ', 'aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC')), '[^a-z0-9]+', '_', 'g') AS chave_join,
   indice_roubo_pct, veiculos_expostos, sinistros,
   CASE WHEN veiculos_expostos IS NULL OR veiculos_expostos = 0 THEN NULL ELSE sinistros / veiculos_expostos * 100 END AS sinistro_rate_pct,
-  data_extracao
+  data_extracao, extracao_informada
 FROM parts
 WHERE coalesce(marca, '') <> '' AND coalesce(modelo, '') <> ''

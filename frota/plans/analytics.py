@@ -51,14 +51,25 @@ def price_change_alerts(history: DataFrame, threshold_pct: float = 10.0) -> Data
 def price_last_12_months(history: DataFrame) -> DataFrame:
     """Per vehicle, mean prices of the twelve months ending at the latest one,
     newest first; entry i is i months before the latest month."""
-    latest = history.select(F.max("data_referencia")).scalar()
-    idx = F.months_between(latest, F.col("data_referencia")).cast("int")
-    recent = (history.select(*VEHICLE, idx.alias("i"), "preco_medio")
-              .where(F.col("i").between(0, 11)))
-    by_vehicle = recent.groupBy(*VEHICLE).agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "preco_medio"))).alias("_m"))
+    # A month of a vehicle inside the window ending at the global latest
+    # month is always among that vehicle's own twelve latest months, so one
+    # grouping per vehicle (at most twelve entries each) serves both the
+    # global latest month and the output; the subquery reuses its shuffle
+    # instead of parsing the prices a second time.
+    newest = F.slice(F.sort_array(F.collect_list(F.struct("data_referencia", "preco_medio")), asc=False), 1, 12)
+    by_vehicle = history.groupBy(*VEHICLE).agg(newest.alias("_last"))
+    latest = by_vehicle.select(F.max(F.col("_last")[0]["data_referencia"])).scalar()
+
+    def months_back(d):
+        return F.months_between(F.col("_latest"), d).cast("int")
+
+    by_month = F.map_from_entries(F.transform(
+        "_last", lambda e: F.struct(months_back(e["data_referencia"]), e["preco_medio"])))
     precos = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda i: F.try_element_at(F.col("_m"), i))
-    return by_vehicle.select(*VEHICLE, precos.alias("precos"))
+    return (by_vehicle.withColumn("_latest", latest)
+            .where(months_back(F.col("_last")[0]["data_referencia"]) <= 11)
+            .select(*VEHICLE, by_month.alias("_m"))
+            .select(*VEHICLE, precos.alias("precos")))
 
 
 def price_forecast(history: DataFrame, horizon: int = 3, min_months: int = 3) -> DataFrame:

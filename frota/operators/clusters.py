@@ -35,16 +35,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.withColumnRenamed("label", "component")
 
 
+# Bounds of the similarity by the length ratio r of the two keys: with
+# r >= 8 it is at most 60 (0.6 * 100; the plain ratio is at most 200 / 9);
+# with 1.5 <= r < 8 and a shared token it is at least 0.95 * 0.9 * 100.
+FAR_LENGTHS_MAX_SCORE = 0.6 * 100.0
+SHARED_TOKEN_MIN_SCORE = 0.95 * 0.9 * 100.0
+
+
 def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Clusters of (marca_norm, modelo_chave) nodes within each brand."""
+    """Clusters of (marca_norm, modelo_chave) nodes within each brand.
+
+    Pairs whose score is fixed by the length bounds above are settled
+    JVM-side; only the rest go to the Python scorer.
+    """
     nodes = nodes.select("marca_norm", "modelo_chave").where(F.col("modelo_chave") != "").distinct()
     left = nodes.select("marca_norm", F.col("modelo_chave").alias("a"))
     right = nodes.select("marca_norm", F.col("modelo_chave").alias("b"))
     pairs = salted_join(left, right, ["marca_norm"], ["marca_norm", "a"], salts).where(F.col("a") < F.col("b"))
-    scored = score_pairs(pairs, "a", "b")
-    edges = (pairs.join(scored.where(F.col("score") >= threshold), ["a", "b"])
-             .select(F.concat_ws("|", "marca_norm", "a").alias("src"),
-                     F.concat_ws("|", "marca_norm", "b").alias("dst")))
+    longer = F.greatest(F.length("a"), F.length("b"))
+    shorter = F.least(F.length("a"), F.length("b"))
+    far = longer >= 8 * shorter
+    if threshold > FAR_LENGTHS_MAX_SCORE:
+        pairs = pairs.where(~far)
+    sure = (~far & (longer >= 1.5 * shorter)
+            & F.arrays_overlap(F.split("a", " "), F.split("b", " ")))
+    if threshold <= SHARED_TOKEN_MIN_SCORE:
+        settled = pairs.where(sure)
+        open_pairs = pairs.where(~sure)
+    else:
+        settled = None
+        open_pairs = pairs
+    scored = score_pairs(open_pairs, "a", "b")
+    linked = open_pairs.join(scored.where(F.col("score") >= threshold), ["a", "b"]).select("marca_norm", "a", "b")
+    if settled is not None:
+        linked = linked.unionByName(settled.select("marca_norm", "a", "b"))
+    edges = linked.select(F.concat_ws("|", "marca_norm", "a").alias("src"),
+                          F.concat_ws("|", "marca_norm", "b").alias("dst"))
     ids = nodes.select(F.concat_ws("|", "marca_norm", "modelo_chave").alias("id"), "marca_norm", "modelo_chave")
     comp = connected_components(ids, edges)
     out = ids.join(comp, "id")

@@ -26,10 +26,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = materialize(both.distinct())
     labels = materialize(nodes.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
-        pushed = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        new = materialize(labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
-        labels = new
+        pushed = (both.join(labels, both["src"] == labels["id"])
+                  .select(F.col("dst").alias("id"), "label", F.lit(False).alias("_own")))
+        own = labels.select("id", "label", F.lit(True).alias("_own"))
+        # The node's own label rides along, so the change count reads the
+        # checkpoint instead of joining the old labels again.
+        new = materialize(own.unionByName(pushed).groupBy("id").agg(
+            F.min("label").alias("label"),
+            F.min(F.when(F.col("_own"), F.col("label"))).alias("_old")))
+        changed = new.where(F.col("label") != F.col("_old")).count()
+        labels = new.select("id", "label")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")

@@ -121,8 +121,13 @@ def brand_price_quantiles_approx(prices: DataFrame, accuracy: int = 10000) -> Da
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
 
 
-def approx_distinct_vehicles(prices: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and HyperLogLog++ estimate of distinct vehicle versions per month."""
+def approx_distinct_vehicles(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Rows and HyperLogLog++ estimate of distinct vehicle versions per month.
+
+    rsd 0.01 selects 2^14 registers (standard error about 0.8 %, so 2 % is
+    about 2.5 standard errors); each month's sketch is a 12 KB partial buffer
+    per task, a quarter of what rsd 0.005 would shuffle.
+    """
     base = (prices.where(F.col("data_referencia").isNotNull())
             .select("data_referencia", vehicle_key("marca", "modelo").alias("chave_join"),
                     "ano_modelo", "tipo_combustivel")

@@ -25,3 +25,30 @@ def test_distinct_vehicles_estimate_is_close(spark, data_root, folder):
         errors.append(abs(got[month][1] - vehicles) / vehicles)
     assert max(errors) <= 0.05
     assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quartiles_are_close_in_rank(spark, data_root, folder):
+    import bisect
+    import math
+
+    root = os.path.join(data_root, folder)
+    prices = jobs.silver_prices(spark, root).where(
+        F.col("valor_float").isNotNull() & F.col("data_referencia").isNotNull())
+    groups = {}
+    for r in prices.select("marca", "data_referencia", "valor_float").collect():
+        groups.setdefault((r[0], r[1]), []).append(r[2])
+    got = {(r.marca, r.data_referencia): r for r in jobs.brand_price_quantiles_approx(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.n == n
+        tol = math.ceil(0.01 * n)
+        for p, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            exact_rank = max(1, math.ceil(p * n))
+            lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
+            assert lo <= hi, f"{key}: {v} is not a value of the group"
+            distance = 0 if lo <= exact_rank <= hi else min(abs(exact_rank - lo), abs(exact_rank - hi))
+            assert distance <= tol, (key, p, v)

@@ -1,26 +1,10 @@
--- needs: vehicle_catalog
+-- needs: vehicle_catalog, price_answers
 -- price records: each catalog leaf with the latest usable price answer to its request
-WITH p AS (
-  SELECT *,
-    row_number() OVER (
-      PARTITION BY CAST(codigo_tabela_referencia AS BIGINT),
-        CAST(TRY_CAST(trim(CAST(codigo_marca AS VARCHAR)) AS BIGINT) AS VARCHAR),
-        CAST(TRY_CAST(trim(CAST(codigo_modelo AS VARCHAR)) AS BIGINT) AS VARCHAR),
-        CAST(ano_modelo AS BIGINT), CAST(codigo_tipo_combustivel AS BIGINT)
-      ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) AS rn
-  FROM price_api_responses
-  WHERE endpoint = 'ConsultarValorComTodosParametros' AND status = 200 AND codigo_tipo_veiculo = 1
-    AND body IS NOT NULL AND NOT regexp_full_match(body, '[\s\p{Z}\x{0B}\x{85}]*')
-    AND json_valid(body) AND json_type(body) = 'OBJECT' AND NOT list_contains(json_keys(body), 'erro')
-    AND json_extract_string(body, '$.Valor') IS NOT NULL
-)
 SELECT c.codigo_tabela_referencia, c.codigo_marca, c.codigo_modelo, c.marca, c.modelo,
   TRY_CAST(json_extract_string(p.body, '$.AnoModelo') AS BIGINT) AS ano,
   json_extract_string(p.body, '$.Combustivel') AS combustivel,
   json_extract_string(p.body, '$.Valor') AS valor,
   json_extract_string(p.body, '$.MesReferencia') AS data_consulta
 FROM vehicle_catalog c
-JOIN p ON p.rn = 1 AND CAST(p.codigo_tabela_referencia AS BIGINT) = c.codigo_tabela_referencia
-  AND CAST(TRY_CAST(trim(CAST(p.codigo_marca AS VARCHAR)) AS BIGINT) AS VARCHAR) = c.codigo_marca
-  AND CAST(TRY_CAST(trim(CAST(p.codigo_modelo AS VARCHAR)) AS BIGINT) AS VARCHAR) = c.codigo_modelo
-  AND CAST(p.ano_modelo AS BIGINT) = c.ano_modelo AND CAST(p.codigo_tipo_combustivel AS BIGINT) = c.codigo_tipo_combustivel
+JOIN price_answers p ON p.tabela = c.codigo_tabela_referencia AND p.marca_code = c.codigo_marca
+  AND p.modelo_code = c.codigo_modelo AND p.ano_code = c.ano_modelo AND p.fuel_code = c.codigo_tipo_combustivel

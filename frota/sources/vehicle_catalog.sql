@@ -1,46 +1,15 @@
+-- needs: catalog_entries
 -- vehicle catalog: one row per reference table, brand, model and year-fuel offered by the price service
-WITH r AS (
-  SELECT *, json_valid(body) AS valid FROM price_api_responses
-  WHERE status = 200 AND codigo_tipo_veiculo = 1 AND body IS NOT NULL
-    AND NOT regexp_full_match(body, '[\s\p{Z}\x{0B}\x{85}]*')
-    AND endpoint IN ('ConsultarMarcas', 'ConsultarModelos', 'ConsultarAnoModelo')
-), ok AS (
-  SELECT *,
-    CASE endpoint WHEN 'ConsultarModelos' THEN json_extract(body, '$.Modelos') ELSE CAST(body AS JSON) END AS items
-  FROM r
-  WHERE valid AND NOT (json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'erro'))
-    AND CASE endpoint
-      WHEN 'ConsultarModelos' THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.Modelos') = 'ARRAY', false)
-      ELSE json_type(body) = 'ARRAY' END
-), shaped AS (
-  SELECT * FROM ok
-  WHERE len(list_filter(CAST(json_transform(items, '[{"Label":"VARCHAR","Value":"VARCHAR"}]') AS STRUCT("Label" VARCHAR, "Value" VARCHAR)[]),
-          lambda x: x IS NULL OR x."Value" IS NULL OR (endpoint <> 'ConsultarAnoModelo' AND x."Label" IS NULL))) = 0
-), keyed AS (
-  SELECT *,
-    CAST(codigo_tabela_referencia AS BIGINT) AS tabela,
-    CAST(TRY_CAST(trim(CAST(codigo_marca AS VARCHAR)) AS BIGINT) AS VARCHAR) AS marca_code,
-    CAST(TRY_CAST(trim(CAST(codigo_modelo AS VARCHAR)) AS BIGINT) AS VARCHAR) AS modelo_code,
-    row_number() OVER (
-      PARTITION BY endpoint, CAST(codigo_tabela_referencia AS BIGINT),
-        CAST(TRY_CAST(trim(CAST(codigo_marca AS VARCHAR)) AS BIGINT) AS VARCHAR),
-        CAST(TRY_CAST(trim(CAST(codigo_modelo AS VARCHAR)) AS BIGINT) AS VARCHAR),
-        CAST(ano_modelo AS BIGINT), CAST(codigo_tipo_combustivel AS BIGINT)
-      ORDER BY fetched_at DESC NULLS LAST, response_id DESC NULLS LAST) AS rn
-  FROM shaped
-), latest AS (
-  SELECT *, unnest(CAST(json_transform(items, '[{"Label":"VARCHAR","Value":"VARCHAR"}]') AS STRUCT("Label" VARCHAR, "Value" VARCHAR)[])) AS e
-  FROM keyed WHERE rn = 1
-), brands AS (
+WITH brands AS (
   SELECT tabela, CAST(TRY_CAST(trim(e."Value") AS BIGINT) AS VARCHAR) AS marca_code, e."Label" AS marca
-  FROM latest WHERE endpoint = 'ConsultarMarcas'
+  FROM catalog_entries WHERE endpoint = 'ConsultarMarcas'
 ), models AS (
   SELECT tabela, marca_code, CAST(TRY_CAST(trim(e."Value") AS BIGINT) AS VARCHAR) AS modelo_code, e."Label" AS modelo
-  FROM latest WHERE endpoint = 'ConsultarModelos'
+  FROM catalog_entries WHERE endpoint = 'ConsultarModelos'
 ), years AS (
   SELECT tabela, marca_code, modelo_code,
     TRY_CAST(split_part(e."Value", '-', 1) AS BIGINT) AS ano_code, TRY_CAST(split_part(e."Value", '-', 2) AS BIGINT) AS fuel_code
-  FROM latest WHERE endpoint = 'ConsultarAnoModelo' AND regexp_full_match(e."Value", '[0-9]+-[0-9]+')
+  FROM catalog_entries WHERE endpoint = 'ConsultarAnoModelo' AND regexp_full_match(e."Value", '[0-9]+-[0-9]+')
 )
 SELECT DISTINCT b.tabela AS codigo_tabela_referencia, b.marca_code AS codigo_marca, b.marca,
   m.modelo_code AS codigo_modelo, m.modelo, y.ano_code AS ano_modelo, CAST(y.fuel_code AS INTEGER) AS codigo_tipo_combustivel

@@ -1,10 +1,9 @@
 """Entity clusters of vehicle names: connected components of the graph whose
 edges join names of one brand with similarity at or above a threshold.
 
-Components come from iterative min-label propagation over the edge list (a
-join and a group-by per round); each round's labels are checkpointed, so
-the lineage stays short and a lost executor costs one round at most. Rounds
-needed grow with the component diameter, not with the data volume.
+Components come from repeated contraction of the edge list; each round's
+edges are checkpointed, so the lineage stays short and a lost executor costs
+one round at most. Rounds grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -16,29 +15,50 @@ from frota.operators.matching import DEFAULT_SALTS, salted_join, score_pairs
 from frota.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` where component is the smallest id reachable.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction is enough).
+    direction is enough). Each round hangs every node that has a smaller
+    neighbour below the smallest one, follows these hooks to their roots, and
+    keeps only the edges between different roots. It ends when none is left.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct())
-    labels = materialize(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        pushed = (both.join(labels, both["src"] == labels["id"])
-                  .select(F.col("dst").alias("id"), "label", F.lit(False).alias("_own")))
-        own = labels.select("id", "label", F.lit(True).alias("_own"))
-        # The node's own label rides along, so the change count reads the
-        # checkpoint instead of joining the old labels again.
-        new = materialize(own.unionByName(pushed).groupBy("id").agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("_own"), F.col("label"))).alias("_old")))
-        changed = new.where(F.col("label") != F.col("_old")).count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    open_edges = materialize(_larger_first(edges))
+    roots = None
+    while not open_edges.isEmpty():
+        hooks = _to_roots(open_edges.groupBy("high").agg(F.min("low").alias("root"))
+                          .withColumnRenamed("high", "id"))
+        if roots is None:
+            roots = hooks
+        else:
+            moved = hooks.select(F.col("id").alias("root"), F.col("root").alias("_next"))
+            roots = materialize(roots.join(moved, "root", "left")
+                                .select("id", F.coalesce("_next", "root").alias("root")).unionByName(hooks))
+        high = hooks.select(F.col("id").alias("high"), F.col("root").alias("_high"))
+        low = hooks.select(F.col("id").alias("low"), F.col("root").alias("_low"))
+        open_edges = materialize(_larger_first(
+            open_edges.join(high, "high", "left").join(low, "low", "left")
+            .select(F.coalesce("_high", "high").alias("src"), F.coalesce("_low", "low").alias("dst"))))
+    ids = nodes.select("id").distinct()
+    if roots is None:
+        return ids.withColumn("component", F.col("id"))
+    return ids.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("component"))
+
+
+def _larger_first(edges: DataFrame) -> DataFrame:
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+
+
+def _to_roots(hooks: DataFrame) -> DataFrame:
+    """Replace each node's hook by the end of its chain; each pass halves the chains."""
+    hooks = materialize(hooks)
+    while True:
+        above = hooks.select(F.col("id").alias("root"), F.col("root").alias("_next"))
+        longer = materialize(hooks.join(above, "root", "left").select("id", "root", "_next"))
+        if longer.where(F.col("_next").isNotNull()).isEmpty():
+            return hooks
+        hooks = longer.select("id", F.coalesce("_next", "root").alias("root"))
 
 
 # Bounds of the similarity by the length ratio r of the two keys: with

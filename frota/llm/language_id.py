@@ -12,7 +12,6 @@ temperature and the score below which an answer is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,6 @@ AT_ONCE = 1 << 20  # bytes of text hashed at once
 LOST = 0.001  # share of rightly answered texts that rejection may cost
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are not letters become spaces; other alphabets stay.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -132,7 +130,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            if text is None or not model.languages or not LETTER.search(text):
+            if text is None or not model.languages or not any(map(str.isalpha, text)):
                 rows.append((UNKNOWN, 0.0, False))
                 continue
             total, count = np.zeros(len(model.languages)), 0

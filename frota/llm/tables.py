@@ -25,11 +25,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def group_count(spark: SparkSession, per_partition: int = 4) -> int:
-    """Number of hash groups for grouped Python work.
+def group_count(spark: SparkSession) -> int:
+    """Number of hash groups for grouped Python work: one for each shuffle partition.
 
-    It follows ``spark.sql.shuffle.partitions``, the setting that a cluster
-    already sizes to its data, with a few groups to each partition so that a
-    group needs a fraction of a task's memory.
+    ``spark.sql.shuffle.partitions`` is the setting that a cluster already sizes
+    so that a partition fits a task's memory.
     """
-    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -103,7 +103,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", id_col: st
     together = urls.unionByName(given).withColumn("key", host_key(F.col("host"))).withColumn(
         "spread", F.when(F.col("verdict").isNull(), F.xxhash64("path", "id")))
     order = ["key", F.col("spread").asc_nulls_first()]
-    ranges = stored(together.repartitionByRange(group_count(spark, 1), *order).withColumn("part", F.spark_partition_id()), "url-ranges")
+    ranges = stored(together.repartitionByRange(group_count(spark), *order).withColumn("part", F.spark_partition_id()), "url-ranges")
     first = ranges.groupBy("part").agg(F.min("key").alias("first"))
     labels = F.split("first", END)
     parents = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda n: F.concat(F.array_join(F.slice(labels, 1, n), END), F.lit(END)))

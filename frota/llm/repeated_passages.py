@@ -39,8 +39,8 @@ from pyspark.sql import types as T
 from frota.llm.tables import group_count
 
 GRAM = 16  # bytes of an anchor
-PIECE = 1 << 22  # bytes hashed at once; longer documents are hashed in overlapping pieces
-PLACE_BITS = 23  # enough for a place in a piece
+PIECE = 1 << 20  # bytes hashed at once; longer documents are hashed in overlapping pieces
+PLACE_BITS = 21  # enough for a place in a piece
 POPULAR = 1000  # anchors of more documents are grouped by anchor, not by first document
 
 MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -231,7 +231,8 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
     """
     if not GRAM <= length <= 255:
         raise ValueError(f"length must be from {GRAM} to 255")
-    groups = blocks = group_count(docs.sparkSession)
+    groups = group_count(docs.sparkSession)
+    blocks = 4 * groups  # a task holds the texts of one block
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "_block", "_text")
     blocked = docs.withColumn("_block", F.pmod(F.coalesce(F.col(id_col), F.xxhash64(text_col)), F.lit(blocks)).cast("int")) \
                   .withColumn("_text", F.coalesce(F.col(text_col), F.lit("")).cast("binary"))

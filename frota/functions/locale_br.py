@@ -32,11 +32,6 @@ def parse_brl(c) -> Column:
     return F.when(has_digit, F.replace(kept, F.lit(","), F.lit(".")).try_cast("double"))
 
 
-def plain_decimal(c) -> Column:
-    """Plain decimal text ('1.2552', '442.0') to double, NULL if not a number."""
-    return F.trim(_col(c)).try_cast("double")
-
-
 def month_word(c) -> Column:
     """First run of Unicode letters, case kept; NULL if none."""
     return F.regexp_substr(_col(c), F.lit(r"\p{L}+"))

@@ -411,9 +411,9 @@ def silver_prices_append(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "raw_fipe")
     cutoff = _midpoint_ingestion(raw)
     path = os.path.join(streams.fresh_folder(spark, "silver-prices-append"), "silver_prices")
-    silver.silver_prices(raw.where(F.col("data_ingestao") < cutoff)).write.mode("overwrite").parquet(path)
+    incremental.append_new_price_files(spark, path, raw.where(F.col("data_ingestao") < cutoff))
     incremental.append_new_price_files(spark, path, raw)
-    return spark.read.parquet(path).select(*silver.SILVER_PRICE_COLUMNS)
+    return incremental.read_price_table(spark, path).select(*silver.SILVER_PRICE_COLUMNS)
 
 
 def price_snapshot_export(spark: SparkSession, root: str) -> DataFrame:

@@ -78,18 +78,19 @@ def nearest_rank_quantiles(df: DataFrame, group: Sequence[str], value: str,
 def global_position(df: DataFrame, order: Sequence, name: str = "position") -> DataFrame:
     """Add a 1-based position under a total order without a single-task window.
 
-    The frame is range-partitioned and sorted; each partition numbers its own
-    rows, and per-partition offsets (one row per partition, so a proven small
-    side for the broadcast) shift the local numbers into global positions.
+    The frame is range-partitioned and sorted. ``monotonically_increasing_id``
+    then holds the partition above bit 33 and the row's place in it below;
+    per-partition offsets (one row per partition, so a proven small side for
+    the broadcast) turn places into global positions.
     """
     from frota.session import materialize
 
     cols = order_columns(order)
-    local = materialize(df.repartitionByRange(*cols)
-                        .withColumn("_pid", F.spark_partition_id())
-                        .withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols))))
+    local = materialize(df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+                        .withColumn("_id", F.monotonically_increasing_id())
+                        .withColumn("_pid", F.shiftright("_id", 33)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_pid", "_rn", "_off")
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + F.col("_off") + 1
+    return local.join(F.broadcast(offsets), "_pid").withColumn(name, place).drop("_pid", "_id", "_off")

@@ -121,12 +121,11 @@ def brand_price_quantiles_approx(prices: DataFrame, accuracy: int = 10000) -> Da
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
 
 
-def approx_distinct_vehicles(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles(prices: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Rows and HyperLogLog++ estimate of distinct vehicle versions per month.
 
-    rsd 0.01 selects 2^14 registers (standard error about 0.8 %, so 2 % is
-    about 2.5 standard errors); each month's sketch is a 12 KB partial buffer
-    per task, a quarter of what rsd 0.005 would shuffle.
+    rsd 0.007 selects 2^15 registers: the standard error is about 0.57 %, so an
+    error above 2 % takes 3.5 standard errors.
     """
     base = (prices.where(F.col("data_referencia").isNotNull())
             .select("data_referencia", vehicle_key("marca", "modelo").alias("chave_join"),
@@ -320,7 +319,3 @@ def late_arrivals(prices: DataFrame, max_days: int = 31) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("data_referencia").alias("first_ref"),
         F.max("_lag").cast("int").alias("max_lag_days"))
-
-
-def with_risk_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn("risco_bucket", m.risk_bucket("indice_roubo_pct", "sinistro_rate_pct"))

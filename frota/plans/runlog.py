@@ -25,8 +25,8 @@ def normalized_status(c="status") -> Column:
             .when(s.isin("FAILED", "ERROR"), "FAILED"))
 
 
-def run_log(events: DataFrame) -> DataFrame:
-    """One row per run: job, final status, start, end and error message."""
+def run_partials(events: DataFrame) -> DataFrame:
+    """One row per run with its start and its last end event; streams keep this as state."""
     st = normalized_status("status")
     is_end = st.isin("SUCCESS", "FAILED")
     end_struct = F.when(is_end, F.struct(
@@ -34,17 +34,25 @@ def run_log(events: DataFrame) -> DataFrame:
         (st == "FAILED").alias("failed"),
         st.alias("status"),
         F.col("error_message").alias("msg")))
-    agg = events.groupBy("run_id").agg(
+    return events.groupBy("run_id").agg(
         F.min("job").alias("job"),
         F.min(F.when(st == "RUNNING", F.col("ts"))).alias("started_at"),
         F.max(end_struct).alias("_end"))
+
+
+def finished_log(partials: DataFrame) -> DataFrame:
     status = F.coalesce(F.col("_end.status"), F.lit("RUNNING"))
     msg = F.col("_end.msg")
     error = F.when((status == "FAILED") & ~tx.is_blank(msg), msg)
-    return agg.select("run_id", "job", status.alias("status"), "started_at",
+    return partials.select("run_id", "job", status.alias("status"), "started_at",
                       F.col("_end.ts").alias("ended_at"), error.alias("error_message"))
 
 
+def run_log(events: DataFrame) -> DataFrame:
+    """One row per run: job, final status, start, end and error message."""
+    return finished_log(run_partials(events))
+
+
 def events_until(events: DataFrame, as_of=None) -> tuple[DataFrame, Column]:
     """Events with ts <= as_of and the as_of Column (default: newest event)."""
     if as_of is None:

@@ -72,15 +72,18 @@ def clean_risk_rows(raw_susep: DataFrame, run_ts=None) -> DataFrame:
         run_ts_col = run_ts
     else:
         run_ts_col = F.lit(run_ts).cast("timestamp")
+    if "nome_completo" not in raw_susep.columns:  # files with brand and model in columns of their own
+        raw_susep = raw_susep.withColumn("nome_completo", F.lit(None).cast("string"))
     nome = tx.squash_ws(F.col("nome_completo"))
     first_word = F.substring_index(nome, " ", 1)
     rest = F.when(F.instr(nome, " ") > 0, F.substring(nome, F.instr(nome, " ") + 1, 1 << 30)).otherwise(F.lit(""))
     brand = tx.clean_name(F.coalesce(F.col("marca"), first_word), upper=True)
     model = tx.clean_name(F.coalesce(F.col("modelo_susep"), rest))
     header_line = F.upper(F.col("nome_completo")).startswith("FABRICANTE")
-    indice = br.parse_br_number("indice_roubo_percentual")
-    expostos = br.parse_br_number("veiculos_expostos")
-    sinistros = br.parse_br_number("numero_sinistros")
+    types = dict(raw_susep.dtypes)
+    indice, expostos, sinistros = (
+        br.parse_br_number(c) if types[c] == "string" else F.col(c).cast("double")
+        for c in ("indice_roubo_percentual", "veiculos_expostos", "numero_sinistros"))
     cleaned = (
         raw_susep
         .where(F.col("nome_completo").isNull() | ~header_line)

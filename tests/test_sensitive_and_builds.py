@@ -1,11 +1,15 @@
 """Masking, scanning, quality profile and the run-logged builds."""
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from frota.operators import quality, sensitive
-from frota.plans import build, runlog
+from frota.plans import build, incremental, runlog
+from frota.plans import stored as tables
+from frota.sources import landed_csv, price_api, risk_pages
 from frota.tables import read_table
 
 T = dt.datetime(2024, 5, 6, 7, 8, 9)
@@ -60,17 +64,12 @@ def test_builds_log_runs_and_replace_tables(spark, sf_small, tmp_path):
     landed = read_table(spark, sf_small, "landed_csv")
     for src in ["fipe", "susep", "seguros"]:
         build.build_bronze(spark, lake, landed, src, T)
-    for src, name in build.BRONZE_TABLES.items():
-        spark.read.parquet(lake.table("bronze", name)).limit(1).collect()
-    # Bronze from landed files lacks load columns the silver builds use; use the landed tables instead.
-    for name in ["raw_fipe", "raw_susep", "raw_seguros"]:
-        read_table(spark, sf_small, name).write.mode("overwrite").parquet(lake.table("bronze", name))
     build.build_gold(spark, lake, T)
-    assert spark.read.parquet(lake.table("gold", "veiculos_360")).count() > 0
+    assert lake.read(spark, "gold", "veiculos_360").count() > 0
     folder = build.build_name_mapping(spark, lake, T)
     assert folder.endswith("conformidade_20240506_070809")
     build.build_crosswalk(spark, lake)
-    assert spark.read.parquet(lake.table("ref", "mapeamento_susep_fipe")).count() > 0
+    assert lake.read(spark, "ref", "mapeamento_susep_fipe").count() > 0
     events = spark.read.parquet(lake.events)
     log = {r.job: r.status for r in runlog.run_log(events).collect()}
     assert log["build_gold"] == "SUCCESS" and log["conformidade"] == "SUCCESS" and log["ingest_fipe"] == "SUCCESS"
@@ -88,7 +87,7 @@ def test_run_log_table_keeps_rows_and_adds_no_duplicates(spark, sf_small, tmp_pa
     build.write_run_log(spark, lake, first)
     build.write_run_log(spark, lake, events)
     build.write_run_log(spark, lake, events)
-    stored = spark.read.parquet(lake.table("obs", "run_log")).select(*runlog.RUN_LOG_COLUMNS)
+    stored = lake.read(spark, "obs", "run_log").select(*runlog.RUN_LOG_COLUMNS)
     want = runlog.run_log(events)
     assert stored.count() == want.count() == stored.select("run_id").distinct().count()
     assert stored.exceptAll(want).count() == 0
@@ -96,7 +95,53 @@ def test_run_log_table_keeps_rows_and_adds_no_duplicates(spark, sf_small, tmp_pa
 
 def test_mask_in_place(spark, sf_small, tmp_path):
     lake = build.Lake(str(tmp_path / "lake"))
-    read_table(spark, sf_small, "policyholders").write.parquet(lake.table("silver", "policyholders"))
+    tables.write(read_table(spark, sf_small, "policyholders"), lake.table("silver", "policyholders"))
     build.mask_in_place(spark, lake)
-    masked = spark.read.parquet(lake.table("silver", "policyholders"))
+    masked = lake.read(spark, "silver", "policyholders")
     assert masked.where("cpf rlike '[0-9]{3}[.][0-9]{3}[.][0-9]{3}'").count() == 0
+
+
+def job_states(spark, lake):
+    return {r.job: (r.status, r.error_message) for r in runlog.run_log(spark.read.parquet(lake.events)).collect()}
+
+
+def test_theft_risk_from_page_to_silver(spark, sf_small, tmp_path):
+    lake = build.Lake(str(tmp_path / "lake"))
+    pages = read_table(spark, sf_small, "risk_pages")
+    folder = build.build_risk_extract(spark, lake, pages, T)
+    landed = landed_csv.landed_files(spark, folder).withColumn("source", F.lit("susep"))
+    build.build_bronze(spark, lake, landed, "susep", T)
+    bronze = lake.read(spark, "bronze", "raw_susep")
+    records = risk_pages.risk_records(pages)
+    times = [sorted(str(r[0]) for r in df.select("data_extracao").collect()) for df in (bronze, records)]
+    assert times[0] == times[1] and len(times[0]) > 50
+    build.build_silver_risk(spark, lake, T)
+    silver = incremental.read_risk_table(spark, lake.table("silver", "silver_risk")).collect()
+    known = {r[0] for r in records.select(F.col("indice_roubo_percentual").cast("double")).collect()}
+    assert silver and {r.indice_roubo_pct for r in silver} <= known
+
+
+def test_a_stopped_write_leaves_the_run_log(spark, sf_small, tmp_path):
+    lake = build.Lake(str(tmp_path / "lake"))
+    events = read_table(spark, sf_small, "run_events")
+    build.write_run_log(spark, lake, events)
+    path = lake.table("obs", "run_log")
+    tables.write(lake.read(spark, "obs", "run_log").limit(1), path)
+    os.remove(tables.complete_versions(spark, path)[-1].removeprefix("file:") + "/_SUCCESS")
+    build.write_run_log(spark, lake, events.limit(3))
+    assert lake.read(spark, "obs", "run_log").count() == runlog.run_log(events).count()
+
+
+def test_missing_input_is_reported(spark, sf_small, tmp_path):
+    lake = build.Lake(str(tmp_path / "lake"))
+    landed = read_table(spark, sf_small, "landed_csv")
+    with pytest.raises(ValueError, match="no landed file"):
+        build.build_bronze(spark, lake, landed.where("source <> 'fipe'"), "fipe", T)
+    responses = read_table(spark, sf_small, "price_api_responses")
+    with pytest.raises(ValueError, match="reference table"):
+        build.build_price_extract(spark, lake, responses.where(F.col("endpoint") != price_api.REF_LIST), T)
+    states = job_states(spark, lake)
+    assert states["ingest_fipe"][0] == states["extract_fipe"][0] == "FAILED"
+    assert "no landed file" in states["ingest_fipe"][1]
+    folder = build.build_price_extract(spark, lake, responses, T)
+    assert spark.read.option("header", True).csv(folder).count() == price_api.price_records(responses).count()

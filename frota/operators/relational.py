@@ -87,10 +87,10 @@ def global_position(df: DataFrame, order: Sequence, name: str = "position") -> D
 
     cols = order_columns(order)
     local = materialize(df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-                        .withColumn("_id", F.monotonically_increasing_id())
-                        .withColumn("_pid", F.shiftright("_id", 33)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    place = F.col("_id").bitwiseAND((1 << 33) - 1) + F.col("_off") + 1
-    return local.join(F.broadcast(offsets), "_pid").withColumn(name, place).drop("_pid", "_id", "_off")
+                        .select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+                        .withColumn("part", F.shiftright("id", 33)))
+    counts = local.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    place = F.col("id").bitwiseAND((1 << 33) - 1) + F.col("offset") + 1
+    return local.join(F.broadcast(offsets), "part").select("row.*", place.alias(name))

@@ -35,6 +35,13 @@ def test_global_position_is_dense_and_ordered(spark):
     assert by_pos == want and sorted(r.position for r in out) == list(range(1, 2001))
 
 
+def test_global_position_keeps_columns_of_any_name(spark):
+    df = spark.createDataFrame([(i, i, i, i) for i in range(20)], "id long, row long, part long, _id long")
+    got = global_position(df, [("id", "desc")], "place").collect()
+    assert got[0].asDict().keys() == {"id", "row", "part", "_id", "place"}
+    assert all(r.place == 20 - r.id and r.row == r.part == r._id == r.id for r in got)
+
+
 def test_latest_per_key_total_order(spark):
     rows = [("k", 1, None), ("k", 2, 1.0), ("k", 2, None), ("j", None, 5.0)]
     df = spark.createDataFrame(rows, "k string, t int, v double")

@@ -45,13 +45,19 @@ NO_WORD = r"[^\p{L}\p{N}\n]+"
 def canonical(text: Column) -> Column:
     """Lower-case words without copyright lines and punctuation, lines kept apart."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, ""), NO_WORD, " ")
-    spelled = rf"\b(?:{'|'.join(SPELLINGS)})\b"
-    changed = reduce(lambda t, pair: F.regexp_replace(t, rf"\b{pair[0]}\b", pair[1]), SPELLINGS.items(), plain)
-    return F.when(plain.rlike(spelled), changed).otherwise(plain)
+
+    def respelled(t: Column) -> Column:
+        # Few texts hold any of the spellings, and a plain search tells which far sooner than a pattern.
+        some = reduce(Column.__or__, [F.contains(t, F.lit(word)) for word in SPELLINGS])
+        return F.when(some, reduce(lambda u, pair: F.regexp_replace(u, rf"\b{pair[0]}\b", pair[1]), SPELLINGS.items(), t)).otherwise(t)
+
+    # As the only element of an array the plain text is made once, however often it is searched.
+    return F.transform(F.array(plain), respelled)[0]
 
 
 def digest(words: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(words, r"\s+", " ")), 256)
+    """Digest of canonical words, which single spaces or line ends part."""
+    return F.sha2(F.trim(F.regexp_replace(words, r"[ \n]{2,}|\n", " ")), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -73,7 +79,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     # Every document sends one row that always finds a partner, so that none is lost in the join.
     mark = docs.sparkSession.range(1).select(F.lit("").alias("digest"), F.lit(None).cast("string").alias("license"))
     text = F.coalesce(F.col("words"), F.lit(""))
-    lines = F.transform(F.array_distinct(F.split(text, r"\n")), lambda line: F.struct(F.lit(False).alias("all"), digest(line).alias("digest")))
+    lines = F.transform(F.array_distinct(F.split(text, r"\n")), lambda line: F.struct(F.lit(False).alias("all"), F.sha2(F.trim(line), 256).alias("digest")))
     units = F.concat(F.array(F.struct(F.lit(True).alias("all"), F.lit("").alias("digest")),
                              F.struct(F.lit(True).alias("all"), digest(text).alias("digest"))), lines)
     rows = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), canonical(F.col(text_col)).alias("words"))

@@ -376,7 +376,7 @@ def quote_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     base = streams.fresh_folder(spark, "quote-stream")
     out = os.path.join(base, "stats")
     streams.quote_stats_stream(spark, table_path(root, "raw_seguros"), out, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(out)
+    return streams.read_quote_stats_output(spark, out)
 
 
 def run_log_stream(spark: SparkSession, root: str) -> DataFrame:

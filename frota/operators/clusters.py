@@ -68,38 +68,55 @@ FAR_LENGTHS_MAX_SCORE = 0.6 * 100.0
 SHARED_TOKEN_MIN_SCORE = 0.95 * 0.9 * 100.0
 
 
+def shared_word_links(names: DataFrame) -> DataFrame:
+    """``(src, dst)`` links that join what sharing a word joins, far fewer than its pairs.
+
+    ``names`` has ``id``, ``marca_norm`` and ``modelo_chave``. Two names of a brand
+    that share a word are alike whenever one is 1.5 to 8 times as long as the
+    other, so all names of one length stand or fall together: one of them stands
+    for the rest, and only these are paired, at most one for each length.
+    """
+    words = names.select("id", "marca_norm", F.length("modelo_chave").alias("size"),
+                         F.explode(F.array_distinct(F.split("modelo_chave", " "))).alias("word")).where(F.col("word") != "")
+    first = materialize(words.groupBy("marca_norm", "word", "size").agg(F.min("id").alias("src")))
+    other = first.select("marca_norm", "word", F.col("size").alias("longer"), F.col("src").alias("dst"))
+    across = materialize(first.join(other, ["marca_norm", "word"])
+                         .where((F.col("longer") >= 1.5 * F.col("size")) & (F.col("longer") < 8 * F.col("size"))))
+    linked = (across.select("marca_norm", "word", "size", "src")
+              .union(across.select("marca_norm", "word", "longer", "dst")).distinct())
+    within = words.join(linked, ["marca_norm", "word", "size"]).where(F.col("id") != F.col("src"))
+    return across.select("src", "dst").union(within.select("src", F.col("id").alias("dst"))).distinct()
+
+
 def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Clusters of (marca_norm, modelo_chave) nodes within each brand.
 
-    Pairs whose score is fixed by the length bounds above are settled
-    JVM-side; only the rest go to the Python scorer.
+    Names whose score the length bounds above put over the threshold are joined
+    first, by a few links. Of the rest, only pairs from different clusters can
+    change anything, and one side of each is outside the brand's largest cluster.
     """
-    nodes = nodes.select("marca_norm", "modelo_chave").where(F.col("modelo_chave") != "").distinct()
-    left = nodes.select("marca_norm", F.col("modelo_chave").alias("a"))
-    right = nodes.select("marca_norm", F.col("modelo_chave").alias("b"))
-    pairs = salted_join(left, right, ["marca_norm"], ["marca_norm", "a"], salts).where(F.col("a") < F.col("b"))
-    longer = F.greatest(F.length("a"), F.length("b"))
-    shorter = F.least(F.length("a"), F.length("b"))
-    far = longer >= 8 * shorter
-    if threshold > FAR_LENGTHS_MAX_SCORE:
-        pairs = pairs.where(~far)
-    sure = (~far & (longer >= 1.5 * shorter)
-            & F.arrays_overlap(F.split("a", " "), F.split("b", " ")))
+    ids = materialize(nodes.where(F.col("modelo_chave") != "").select(
+        F.concat_ws("|", "marca_norm", "modelo_chave").alias("id"), "marca_norm", "modelo_chave").distinct())
     if threshold <= SHARED_TOKEN_MIN_SCORE:
-        settled = pairs.where(sure)
-        open_pairs = pairs.where(~sure)
+        known = materialize(ids.join(connected_components(ids, shared_word_links(ids)), "id"))
     else:
-        settled = None
-        open_pairs = pairs
-    scored = score_pairs(open_pairs, "a", "b")
-    linked = open_pairs.join(scored.where(F.col("score") >= threshold), ["a", "b"]).select("marca_norm", "a", "b")
-    if settled is not None:
-        linked = linked.unionByName(settled.select("marca_norm", "a", "b"))
-    edges = linked.select(F.concat_ws("|", "marca_norm", "a").alias("src"),
-                          F.concat_ws("|", "marca_norm", "b").alias("dst"))
-    ids = nodes.select(F.concat_ws("|", "marca_norm", "modelo_chave").alias("id"), "marca_norm", "modelo_chave")
-    comp = connected_components(ids, edges)
-    out = ids.join(comp, "id")
-    size = out.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (out.join(size, "component")
-            .select("marca_norm", "modelo_chave", F.col("component").alias("cluster_id"), "cluster_size"))
+        known = ids.withColumn("component", F.col("id"))
+    largest = (known.groupBy("marca_norm", "component").count()
+               .groupBy("marca_norm").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
+    known = materialize(known.join(largest, "marca_norm", "left")
+                        .withColumn("inside", F.coalesce(F.col("component") == F.col("largest"), F.lit(True))))
+    left = known.where(~F.col("inside")).select("marca_norm", F.col("modelo_chave").alias("one"), F.col("component").alias("src"))
+    right = known.select("marca_norm", F.col("modelo_chave").alias("other"), F.col("component").alias("dst"), "inside")
+    longer = F.greatest(F.length("one"), F.length("other"))
+    shorter = F.least(F.length("one"), F.length("other"))
+    pairs = (salted_join(left, right, ["marca_norm"], ["marca_norm", "one"], salts)
+             .where((F.col("src") != F.col("dst")) & (F.col("inside") | (F.col("one") < F.col("other")))))
+    if threshold > FAR_LENGTHS_MAX_SCORE:
+        pairs = pairs.where(longer < 8 * shorter)
+    pairs = pairs.select("src", "dst", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    scored = score_pairs(pairs, "a", "b")
+    links = pairs.join(scored.where(F.col("score") >= threshold), ["a", "b"]).select("src", "dst")
+    joined = connected_components(known.select(F.col("component").alias("id")), links)
+    out = known.join(joined.select(F.col("id").alias("component"), F.col("component").alias("cluster_id")), "component")
+    size = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return out.join(size, "cluster_id").select("marca_norm", "modelo_chave", "cluster_id", "cluster_size")

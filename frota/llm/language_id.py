@@ -6,7 +6,7 @@ embeddings are multiplied by the output weights once, so that a subword costs
 one table lookup for each language.
 
 The model learns from at most ``PER_LANGUAGE`` texts of each language, chosen
-by a hash of their ids. A fifth of them is held back to fit the softmax's
+by a hash of their ids and texts. A fifth of them is held back to fit the softmax's
 temperature and the score below which an answer is rejected.
 """
 
@@ -89,11 +89,20 @@ def descend(texts: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, cou
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on a bounded sample of ``labelled``; rows without text, letter or language teach nothing."""
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "text")
-    sample = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-              .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .withColumn("n", F.row_number().over(pick)).where(F.col("n") <= per_language))
+    """Fit a model on a bounded sample of ``labelled``; rows without text, letter or language teach nothing.
+
+    Equal rows count once. Of each language the rows with the smallest hashes are
+    taken. The number of its rows gives a bound that about twice as many hashes as
+    wanted stay below, so a frequent language's other rows are never sorted or sent.
+    """
+    rows = (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("hash"))
+            .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    bounds = rows.groupBy("lang").agg((2.0 * per_language / F.approx_count_distinct("hash")).alias("share"))
+    # One row for each language, of which the model itself holds a list.
+    low = (rows.join(F.broadcast(bounds), "lang").where(F.col("hash") / 2.0 ** 64 + 0.5 < F.col("share"))
+           .groupBy("lang", "hash").agg(F.min("text").alias("text")))
+    pick = Window.partitionBy("lang").orderBy("hash")
+    sample = low.withColumn("n", F.row_number().over(pick)).where(F.col("n") <= per_language)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

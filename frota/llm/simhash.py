@@ -24,6 +24,7 @@ from frota.operators.clusters import connected_components
 
 SEED = 42
 TILE = 4096  # fingerprints in a tile, about
+TOGETHER = 16  # tiles with the same counts that one join key holds, about
 WORDS_AT_ONCE = 100_000
 QUARTERS = (0, 16, 32, 48)
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -98,7 +99,7 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     code = sum(((c + radius) * 64 ** k for k, c in enumerate(counts)), F.lit(0))
     coded = prints.select("fingerprint", code.cast("long").alias("code"))
     # At most 17 ** 4 codes exist, so this side of the join has a fixed bound.
-    parts = coded.groupBy("code").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    parts = stored(coded.groupBy("code").agg(F.ceil(F.count("*") / TILE).alias("parts")), "fingerprint-counts")
     tiles = (coded.join(F.broadcast(parts), "code")
              .groupBy("code", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
              .agg(F.collect_list("fingerprint").alias("prints")))
@@ -107,7 +108,12 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
              if sum(map(abs, move)) <= radius]
     left = tiles.select(F.col("code").alias("own"), F.col("part").alias("own_part"), F.col("prints").alias("left"),
                         F.explode(F.array(*(F.lit(s).cast("long") for s in steps if s >= 0))).alias("step"))
-    pairs = (left.withColumn("code", F.col("own") + F.col("step")).join(tiles, "code")
+    # Frequent counts have many tiles; these are dealt to several keys, and their partners are sent to each.
+    keys = F.broadcast(parts.select("code", F.ceil(F.col("parts") / TOGETHER).alias("keys")))
+    left = left.withColumn("code", F.col("own") + F.col("step")).join(keys, "code") \
+               .withColumn("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("keys") - 1)))
+    right = tiles.join(keys, "code").withColumn("key", F.pmod("part", "keys"))
+    pairs = (left.drop("keys").join(right.drop("keys"), ["code", "key"])
              .where((F.col("step") > 0) | (F.col("own_part") <= F.col("part"))).select("left", "prints"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

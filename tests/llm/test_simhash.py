@@ -23,6 +23,7 @@ def slow_fingerprint(text):
 
 def test_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 4)
+    monkeypatch.setattr(simhash, "TOGETHER", 2)
     monkeypatch.setattr(simhash, "WORDS_AT_ONCE", 7)
     rng = random.Random(5)
     base = [" ".join(rng.choice("Ab cD e É f g hi".split(" ")) + str(rng.randrange(50)) for _ in range(200)) for _ in range(30)]
@@ -53,5 +54,18 @@ def test_links_over_random_fingerprints(spark):
     assert (simhash.forest(a, b, len(values)) == simhash.forest(x, y, len(values))).all()
 
 
+def test_links_between_many_tiles_with_equal_counts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 8)
+    monkeypatch.setattr(simhash, "TOGETHER", 3)
+    rng = np.random.default_rng(3)
+    values = sorted({int(sum(1 << q + int(b) for q, b in zip((0, 16, 32, 47), bits))) for bits in rng.integers(0, 16, (400, 4))})
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    at = {v: k for k, v in enumerate(values)}
+    a, b = np.array([(at[r.src], at[r.dst]) for r in links.collect()]).T
+    bits = np.array(values)
+    x, y = np.nonzero(np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 2)
+    assert (simhash.forest(a, b, len(values)) == simhash.forest(x, y, len(values))).all()
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -339,12 +339,13 @@ def mapping_drift(spark: SparkSession, root: str) -> DataFrame:
         .select(F.max("data_ingestao")).scalar()
     t1 = t2 - F.make_dt_interval(days=F.lit(180))
 
-    def mapping_at(t):
-        risk = silver.silver_risk(raw_susep.where(F.col("data_ingestao") <= t), run_ts=t)
-        prices = silver.silver_prices(raw_fipe.where(F.col("data_ingestao") <= t))
-        return matching.name_mapping(risk, prices)
-
-    return matching.mapping_drift(mapping_at(t1), mapping_at(t2))
+    risk, prices = None, None
+    for load, t in (("old", t1), ("new", t2)):
+        r = silver.silver_risk(raw_susep.where(F.col("data_ingestao") <= t), run_ts=t).withColumn("load", F.lit(load))
+        p = silver.silver_prices(raw_fipe.where(F.col("data_ingestao") <= t)).withColumn("load", F.lit(load))
+        risk, prices = (r, p) if risk is None else (risk.unionByName(r), prices.unionByName(p))
+    mapping = materialize(matching.name_mapping(risk, prices, by=["load"]))
+    return matching.mapping_drift(mapping.where(F.col("load") == "old"), mapping.where(F.col("load") == "new"))
 
 
 def risk_extract(spark: SparkSession, root: str) -> DataFrame:

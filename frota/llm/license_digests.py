@@ -1,9 +1,9 @@
 """Finding known licence texts by the digest of their canonical form.
 
 Two licence texts are the same if they differ only in case, punctuation, white
-space, copyright lines and spellings that mean the same. The canonical form
-drops these differences, so that a join on digests compares entire texts. What
-is looked up is each document as a whole and each of its lines, since short
+space, title, copyright statements and spellings that mean the same. The
+canonical form drops these differences, so that a join on digests compares
+entire texts. What is looked up is each document as a whole and each of its lines, since short
 licence notices stand on a line of their own.
 """
 
@@ -38,12 +38,19 @@ NOTICES = {
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0"],
 }
 
-COPYRIGHT = r"(?m)^\W*(?:copyright|\(c\)|©)(?:\W.*)?$"
+#: Words after "copyright" in the terms themselves, where a wrapped line may begin with it.
+TERMS = ("also|and|are|disclaimers?|doctrines|holders?|if|interest|laws?|licen[cs]es?|like|line|notices?|on|or|owners?|ownership|patent|"
+         "permission|rights?|statements?|those|treaty")
+#: Lines that state who holds the copyright. A list may count its items with "(c)", so that a year must follow it.
+COPYRIGHT = (rf"(?m)^\W*(?:copyright(?!\W+(?:{TERMS})\b)(?:\W.*)?|\(c\)\W*\d{{4}}\b.*|©.*|all rights reserved\W*)$")
 NO_WORD = r"[^\p{L}\p{N}\n]+"
+#: A first line that only names the licence, in canonical words.
+TITLE = (r"^[ \n]*(?:the )?(?:mit|expat|isc|(?:(?:new|modified|revised|simplified) )?bsd(?: [23] clause)?|[23] clause bsd) license"
+         r"(?: (?:mit|expat|isc|bsd [23] clause))? *\n(?=[ \n]*[^ \n])")
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words without copyright lines and punctuation, lines kept apart."""
+    """Lower-case words without copyright statements and punctuation, lines kept apart."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, ""), NO_WORD, " ")
 
     def respelled(t: Column) -> Column:
@@ -56,8 +63,8 @@ def canonical(text: Column) -> Column:
 
 
 def digest(words: Column) -> Column:
-    """Digest of canonical words, which single spaces or line ends part."""
-    return F.sha2(F.trim(F.regexp_replace(words, r"[ \n]{2,}|\n", " ")), 256)
+    """Digest of canonical words without a title; single spaces or line ends part them."""
+    return F.sha2(F.trim(F.regexp_replace(F.regexp_replace(words, TITLE, ""), r"[ \n]{2,}|\n", " ")), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -74,7 +81,8 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     none. ``known`` has ``license`` and ``text``; rows without words are left out,
     and of licences with the same canonical text the first by name counts.
     """
-    names = (known.where(F.col("text").rlike(r"[\p{L}\p{N}]")).groupBy(digest(canonical(F.col("text"))).alias("digest"))
+    names = (known.select("license", canonical(F.col("text")).alias("words")).where(F.col("words").rlike(r"[^ \n]"))
+             .groupBy(digest(F.col("words")).alias("digest"))
              .agg(F.min("license").alias("license")))
     # Every document sends one row that always finds a partner, so that none is lost in the join.
     mark = docs.sparkSession.range(1).select(F.lit("").alias("digest"), F.lit(None).cast("string").alias("license"))

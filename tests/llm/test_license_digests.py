@@ -1,5 +1,7 @@
 """Licence lookup on texts made up from known licences."""
 
+import textwrap
+
 from frota.llm import license_digests as ld
 
 
@@ -20,3 +22,24 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License")], "doc_id long, text string")
     assert ld.find_licenses(docs.limit(0), known).count() == 0
     assert [tuple(r) for r in ld.find_licenses(docs, known.limit(0)).collect()] == [(1, None, [])]
+
+
+def test_titled_and_wrapped_licence_files(spark):
+    # The holders are made up for the test.
+    titles = {"MIT": ["MIT License", "The MIT License (MIT)"], "ISC": ["ISC License"], "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD Licence"]}
+    rows = []
+    for name, heads in titles.items():
+        paragraphs = (ld.FOLDER / f"{name}.txt").read_text().split("\n\n")
+        for width in range(40, 100):
+            body = "\n\n".join(textwrap.fill(p, width) for p in paragraphs)
+            rows += [(f"{head}\n\n{held}\n\n{body}", name) for head, held in zip(heads * 2, (
+                "Copyright (c) 2020 A. Nobody\nAll rights reserved.", "Copyright 2019-2020, The Nobody Authors. All rights reserved."))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, name string")
+    found = ld.find_licenses(docs, ld.known_licenses(spark)).collect()
+    assert {r.doc_id: r.whole for r in found} == {i: name for i, (_, name) in enumerate(rows)}
+
+
+def test_terms_are_compared_though_they_begin_with_copyright(spark):
+    known = spark.createDataFrame([("A", "Keep the\ncopyright notice."), ("B", "MIT License"), ("C", "Copyright 2020 Nobody")], "license string, text string")
+    docs = spark.createDataFrame([(1, "Keep the copyright\nnotice."), (2, "Keep the"), (3, "MIT License\nmore"), (4, "")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in ld.find_licenses(docs, known).collect()) == [(1, "A", ["A"]), (2, None, []), (3, None, ["B"]), (4, None, [])]

@@ -9,6 +9,7 @@ licence notices stand on a line of their own.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from pathlib import Path
 
@@ -38,6 +39,14 @@ NOTICES = {
     "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0"],
 }
 
+#: Patterns in the bundled texts and what as many files of the same licence have there.
+VARIANTS = [
+    (r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1"), (r"(?s)END OF TERMS AND CONDITIONS.*", ""),
+    (r"https?://", "http://"), (r"https?://", "https://"), (r"licenses/why-not", "philosophy/why-not"),
+    (r"(and this permission notice) shall", r"\1 (including the next paragraph) shall"), (r"NONINFRINGEMENT", "NON-INFRINGEMENT"),
+    (r"(?m)^\d\. (?=Redistributions|Neither)", ""), (r"HOLDER OR CONTRIBUTORS", "OWNER OR CONTRIBUTORS"), (r"HOLDER OR CONTRIBUTORS", "HOLDERS OR CONTRIBUTORS"),
+]
+
 #: Words after "copyright" in the terms themselves, where a wrapped line may begin with it.
 TERMS = ("also|and|are|disclaimers?|doctrines|holders?|if|interest|laws?|licen[cs]es?|like|line|notices?|on|or|owners?|ownership|patent|"
          "permission|rights?|statements?|those|treaty")
@@ -67,9 +76,17 @@ def digest(words: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(F.regexp_replace(words, TITLE, ""), r"[ \n]{2,}|\n", " ")), 256)
 
 
+def variants(text: str) -> list[str]:
+    """The text with each choice of ``VARIANTS``."""
+    forms = {text}
+    for pattern, other in VARIANTS:
+        forms |= {re.sub(pattern, other, form) for form in forms}
+    return sorted(forms)
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, text)``: the texts that come with this package and the short notices."""
-    texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(FOLDER.glob("*.txt"))]
+    """``(license, text)``: the texts that come with this package in all variants, and the short notices."""
+    texts = [(p.stem, form) for p in sorted(FOLDER.glob("*.txt")) for form in variants(p.read_text(encoding="utf-8"))]
     return spark.createDataFrame(texts + [(k, t) for k, all_ in NOTICES.items() for t in all_], "license string, text string")
 
 

@@ -1,5 +1,6 @@
 """Licence lookup on texts made up from known licences."""
 
+import re
 import textwrap
 
 from frota.llm import license_digests as ld
@@ -43,3 +44,16 @@ def test_terms_are_compared_though_they_begin_with_copyright(spark):
     known = spark.createDataFrame([("A", "Keep the\ncopyright notice."), ("B", "MIT License"), ("C", "Copyright 2020 Nobody")], "license string, text string")
     docs = spark.createDataFrame([(1, "Keep the copyright\nnotice."), (2, "Keep the"), (3, "MIT License\nmore"), (4, "")], "doc_id long, text string")
     assert sorted(tuple(r) for r in ld.find_licenses(docs, known).collect()) == [(1, "A", ["A"]), (2, None, []), (3, None, ["B"]), (4, None, [])]
+
+
+def test_every_bundled_text_is_found_as_files_hold_it(spark):
+    rows = []
+    for path in sorted(ld.FOLDER.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        forms = [text, text.replace("https://", "http://"), text.partition("END OF TERMS AND CONDITIONS")[0], re.sub(r"(?m)^\d\. (?=Redis|Neither)", "* ", text)]
+        forms += ["\n\n".join(p if "Copyright (C)" in p else textwrap.fill(p, width) for p in text.split("\n\n")) for width in range(50, 90, 3)]
+        rows += [(form, path.stem) for form in forms]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, name string")
+    found = {r.doc_id: r.whole for r in ld.find_licenses(docs, ld.known_licenses(spark)).collect()}
+    assert found == {i: name for i, (_, name) in enumerate(rows)}
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-3.0-only", "MPL-2.0"} <= set(found.values())

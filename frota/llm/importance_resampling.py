@@ -26,7 +26,7 @@ from frota.operators.relational import global_position
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 TARGET_TEXTS = 20_000
-SHARE = 0.85  # of the documents that are drawn
+SHARE = 0.85  # of the documents that are drawn, where no labels tell how many are wanted
 WORDS_AT_ONCE = 500_000
 
 

@@ -18,9 +18,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def documents_like_good_ones(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw the documents most like those labelled as good and not toxic."""
-    good = table(spark, folder, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
-    return importance_resampling.resample(table(spark, folder, "documents"), good)
+    """Draw the documents most like those labelled as good and not toxic, in the share that these have of all labelled ones."""
+    labels, wanted = table(spark, folder, "labels"), (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.select(F.avg(wanted.cast("int"))).first()[0]
+    return importance_resampling.resample(table(spark, folder, "documents"), labels.where(wanted).select("doc_id"),
+                                          importance_resampling.SHARE if share is None else share)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from frota.llm import importance_resampling
+from frota.llm import importance_resampling, queries
 
 
 def test_draws_documents_like_the_target(spark):
@@ -33,3 +33,11 @@ def test_long_texts_give_the_same_grams(monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert importance_resampling.resample(docs, docs.select("doc_id")).count() == 0
+
+
+def test_as_many_are_drawn_as_the_labels_call_good(spark, tmp_path):
+    docs = [(i, "clear river stone" if i % 5 < 3 else "cheap pills now") for i in range(100)]
+    labels = [(i, int(i % 5 != 3), int(i % 5 == 4)) for i in range(50)] + [(50, None, 0)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert queries.documents_like_good_ones(spark, str(tmp_path)).where("selected").count() == 60

@@ -2,13 +2,14 @@
 
 ``run(spark, folder)`` applies ``STAGES`` to the documents of a data folder and
 writes every stage's result to the shared folder. All stages but the last keep
-the columns of ``documents``. Documents are addressed by ``doc_id``; rows without
-one pass the filters and leave at the mix, which can't address them.
+the columns of ``documents``. Rows are told apart by id, text and source, so that
+rows of one id with different texts are judged each by its own. Rows without id
+pass the filters and leave at the mix, which can't address them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.llm import decontamination, language_id, repeated_passages, simhash, source_mixing
@@ -16,6 +17,11 @@ from frota.llm.tables import stored
 from frota.tables import table_path
 
 
+def row_key() -> Column:
+    """What tells a row from others, never null; keys sort by id, and rows without one come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text", "source").alias("rest"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told."""
     model = language_id.train(docs)
@@ -25,10 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    same = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).withColumn("_same", same).dropDuplicates(["doc_id", "_same"]).drop("_same")
+    keyed = docs.withColumn("_key", row_key())
+    first = simhash.near_duplicates(keyed, shingle=3, radius=2, id_col="_key").select(F.col("component_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +45,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contaminated(docs, spark.read.parquet(table_path(folder, "benchmark")), window=10)
-    return docs.join(found.where(F.col("n_hit") > 0).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", row_key())
+    found = decontamination.contaminated(keyed, spark.read.parquet(table_path(folder, "benchmark")), window=10, id_col="_key")
+    return keyed.join(found.where(F.col("n_hit") > 0).select("_key").distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

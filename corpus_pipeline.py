@@ -4,12 +4,12 @@
 writes every stage's result to the shared folder. All stages but the last keep
 the columns of ``documents``. Rows are told apart by id, text and source, so that
 rows of one id with different texts are judged each by its own. Rows without id
-pass the filters and leave at the mix, which can't address them.
+are treated like all others, but take no passages from other documents and lose none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from frota.llm import decontamination, language_id, repeated_passages, simhash, source_mixing
@@ -52,9 +52,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources come near their targets; ``copy`` counts from 1."""
-    plan = source_mixing.mix(docs, weights=(5, 2, 1), most=3).where(F.col("copies") > 0).select("doc_id", F.col("copies").alias("_copies"))
-    return (docs.join(plan, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-            .select(*docs.columns, "copy"))
+    keyed = docs.withColumn("_key", row_key())
+    plan = (source_mixing.mix(keyed, weights=(5, 2, 1), most=3, id_col="_key").groupBy("_key")
+            .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where(F.col("_copies") > 0))
+    # Rows with equal keys share their copies as evenly as whole numbers allow.
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    own = F.floor(F.col("_copies") / F.col("_rows")) + F.when(F.col("_nth") <= F.col("_copies") % F.col("_rows"), 1).otherwise(0)
+    return (keyed.join(plan, "_key").withColumn("_nth", nth).withColumn("_own", own).where(F.col("_own") > 0)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "_own"))).select(*docs.columns, "copy"))
 
 
 STAGES = [

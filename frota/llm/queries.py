@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frota.llm import (decontamination, importance_resampling, language_id, license_digests, repeated_passages, simhash,
-                       source_mixing, url_rules, vector_search, warc_archive)
+from frota.llm import (decontamination, exact_duplicates, importance_resampling, language_id, license_digests,
+                       repeated_passages, simhash, source_mixing, url_rules, vector_search, warc_archive)
 from frota.tables import table_path
 
 #: Which hosts and paths a crawl may keep.
@@ -72,3 +72,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays."""
+    return exact_duplicates.find_duplicates(table(spark, folder, "documents"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.llm import (decontamination, exact_duplicates, importance_resampling, language_id, license_digests,
-                       repeated_passages, simhash, source_mixing, url_rules, vector_search, warc_archive)
+                       phrase_mining, repeated_passages, simhash, source_mixing, url_rules, vector_search, warc_archive)
 from frota.tables import table_path
 
 #: Which hosts and paths a crawl may keep.
@@ -77,3 +77,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have the same text, and which of them stays."""
     return exact_duplicates.find_duplicates(table(spark, folder, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two to four words that hang together, the first 2000 of each language."""
+    found = phrase_mining.mine_phrases(table(spark, folder, "documents"), least=30, within_pct=80, top=2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("times").alias("a"), F.col("left_times").alias("l"),
+                        F.col("right_times").alias("r"), F.col("words_in_lang").alias("n"), "score")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from frota.llm.tables import group_count, stored
 from frota.operators.relational import global_position
 
-WORDS_IN_SHARD = 2_000_000
+WORDS_IN_SHARD = 3_000_000
 LONGEST = 4
 END = b"\xff"  # ends a piece; no UTF-8 text has this byte
 FOLD = bytes(END[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -44,20 +44,21 @@ class Numbers(dict):
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+    """The lowest bytes of all numbers, then the next ones: high bytes are mostly zero and take no room."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * 4, codec="zstd"), np.int32)
+    return np.frombuffer(pa.decompress(data, size * 4, codec="zstd"), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
 
 
 def cut(codes: np.ndarray) -> Iterator[np.ndarray]:
     """Parts of about a shard's size that end where pieces end."""
-    ends = np.flatnonzero(codes == 0)
-    while len(codes):
-        at = ends[min(np.searchsorted(ends, WORDS_IN_SHARD), len(ends) - 1)] + 1
+    while len(codes) > 2 * WORDS_IN_SHARD:
+        at = WORDS_IN_SHARD + int(np.argmin(codes[WORDS_IN_SHARD:])) + 1  # after the next end of a piece, which is 0
         yield codes[:at]
-        codes, ends = codes[at:], ends[ends >= at] - at
+        codes = codes[at:]
+    yield codes
 
 
 def shards_of(codes: np.ndarray, names: list[bytes], langs: list[str], shard: int) -> Iterator[pa.RecordBatch]:
@@ -107,14 +108,14 @@ def extend(bwt: np.ndarray, low: np.ndarray, size: np.ndarray) -> tuple[np.ndarr
     Both ends of a longer phrase are given ones.
     """
     after = np.argsort(bwt, kind="stable")  # the row of each row's suffix without its first word
-    first, before = bwt[after], np.empty(len(bwt), np.int64)
-    before[after] = np.arange(len(bwt))
-    source = np.repeat(np.arange(len(low)), size)
-    rows = np.arange(len(source)) + np.repeat(low - np.cumsum(size) + size, size)
+    first, before = bwt[after], np.empty(len(bwt), np.int32)
+    before[after] = np.arange(len(bwt), dtype=np.int32)
+    source = np.repeat(np.arange(len(low), dtype=np.int32), size)
+    rows = np.arange(len(source), dtype=np.int32) + np.repeat((low - np.cumsum(size) + size).astype(np.int32), size)
     given = np.zeros(len(bwt), bool)
     given[rows] = True
     open_ = (bwt[rows] > 0) & given[before[rows]]
-    longer = np.full(len(bwt), -1)
+    longer = np.full(len(bwt), -1, np.int32)
     longer[before[rows[open_]]] = source[open_]
     begin = np.flatnonzero((np.diff(longer, prepend=-1) != 0) | (np.diff(first, prepend=0) != 0))
     sizes = np.diff(begin, append=len(bwt))
@@ -123,7 +124,7 @@ def extend(bwt: np.ndarray, low: np.ndarray, size: np.ndarray) -> tuple[np.ndarr
     for _ in range(LONGEST):
         words.append(first[row])
         row = after[row]
-    return begin, sizes, np.stack(words)
+    return begin, sizes, np.stack(words).astype(np.int64)
 
 
 def longer_phrases(shard: int, bwt: np.ndarray, low: np.ndarray, size: np.ndarray, length: int) -> pa.RecordBatch:
@@ -147,7 +148,7 @@ def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All pairs of frequent words in each index."""
     for batch in batches:
         for own in batch.to_pylist():
-            bwt = unpacked(own["bwt"], own["size"]).astype(np.int64)
+            bwt = unpacked(own["bwt"], own["size"])
             word, low, size = np.unique(np.sort(bwt), return_index=True, return_counts=True)
             yield longer_phrases(own["shard"], bwt, low[word > 0], size[word > 0], 2)
 
@@ -157,7 +158,7 @@ def grow(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
     def of(index: pa.Table, rows: pa.Table) -> pa.Table:
         own, rows = index.to_pylist()[0], rows.sort_by("low")
-        bwt = unpacked(own["bwt"], own["size"]).astype(np.int64)
+        bwt = unpacked(own["bwt"], own["size"])
         return pa.Table.from_batches([longer_phrases(own["shard"], bwt, rows["low"].to_numpy(), rows["size"].to_numpy(), length)])
 
     return of
@@ -176,7 +177,7 @@ def frequent_phrases(docs: DataFrame, least: int, lang_col: str, text_col: str)
     shards = stored(texts.mapInArrow(pack_shards, "shard long, size int, codes binary, words array<struct<code:int,lang:string,word:string,times:long>>"), "shards")
     words = shards.select("shard", F.inline("words"))
     totals = words.groupBy("lang", "word").agg(F.sum("times").alias("times"))
-    known = stored(global_position(totals.where(F.col("times") >= least), [F.col("lang"), F.col("word")], "number"), "frequent-words")
+    known = stored(global_position(totals.where(F.col("times") >= least), [F.desc("times"), F.col("lang"), F.col("word")], "number"), "frequent-words")
     numbers = words.join(known.select("lang", "word", "number"), ["lang", "word"]).select(F.col("shard").alias("of"), "code", "number")
     indexes = stored(shards.select("shard", "size", "codes").repartition(tasks, "shard").groupBy("shard")
                      .cogroup(numbers.repartition(tasks, "of").groupBy("of"))

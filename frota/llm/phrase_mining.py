@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frota.llm.tables import group_count, stored
+from frota.llm.tables import group_count, shuffles_freed, stored
 from frota.operators.relational import global_position
 
 WORDS_IN_SHARD = 3_000_000
@@ -211,7 +211,8 @@ def mine_phrases(docs: DataFrame, least: int = 30, within_pct: int = 80, top: in
 
     Returns ``lang, rank, phrase, times, left_times, right_times, words_in_lang, score``.
     """
-    phrases, known, sizes = frequent_phrases(docs, least, lang_col, text_col)
+    with shuffles_freed(docs.sparkSession):
+        phrases, known, sizes = frequent_phrases(docs, least, lang_col, text_col)
     length = F.size("words")
     shorter = F.slice("words", F.lit(1), length - 1), F.slice("words", F.lit(2), length - 1)
     cuts = phrases.where(length > 1).select("words", "times", F.explode(F.sequence(F.lit(1), length - 1)).alias("k")).select(

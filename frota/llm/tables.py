@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,19 @@ def group_count(spark: SparkSession) -> int:
     so that a partition fits a task's memory.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, each query's shuffle files go as soon as it has ended.
+
+    Fit for a chain of stored tables, where no later query reads them; else they
+    stay until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

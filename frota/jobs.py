@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from frota.functions import text as tx
 from frota.operators import clusters, matching, names, ngram, quality, sensitive
-from frota.plans import analytics, gold, incremental, runlog, silver
-from frota.sources import landed_csv, price_api, risk_pages
+from frota.plans import alternatives, analytics, forecast, gold, history, incremental, runlog, silver
+from frota.sources import landed_csv, price_api, refetch, risk_pages
 from frota.session import materialize
 from frota.streaming import streams
 from frota.tables import read_table, table_path
@@ -72,8 +72,23 @@ def price_last_12_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Three-month linear-trend price forecast per vehicle version."""
-    return analytics.price_forecast(price_history(spark, root))
+    """Each vehicle's prices in the three months after the latest known one, by its straight trend."""
+    return forecast.price_forecast(price_history(spark, root))
+
+
+def price_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the forecasts of each past month would have missed."""
+    return forecast.price_forecast_backtest(price_history(spark, root))
+
+
+def vehicle_360_history(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle view of every reference month, as it stood at the month's end."""
+    return history.vehicle_360_history(price_history(spark, root), risk_history(spark, root), silver_quotes(spark, root))
+
+
+def safer_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Similarly priced models with less theft, for each vehicle of the latest month."""
+    return alternatives.safer_alternatives(vehicle_360(spark, root))
 
 
 def brand_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -281,6 +296,11 @@ def capped_price_extract(spark: SparkSession, root: str) -> DataFrame:
     return price_api.price_records(_responses(spark, root), brand_cap=90, model_cap=20, year_cap=1)
 
 
+def price_refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Price-service requests that are still without a usable answer."""
+    return refetch.price_refetch_list(_responses(spark, root))
+
+
 # -------------------------------------------------------------- matching ---
 
 def _risk_and_catalog(spark: SparkSession, root: str):

@@ -72,36 +72,6 @@ def price_last_12_months(history: DataFrame) -> DataFrame:
             .select(*VEHICLE, precos.alias("precos")))
 
 
-def price_forecast(history: DataFrame, horizon: int = 3, min_months: int = 3) -> DataFrame:
-    """Linear-trend forecast of each vehicle's monthly mean price.
-
-    Per vehicle with at least ``min_months`` observed months, fit mean price
-    against the month index by least squares (``regr_slope`` /
-    ``regr_intercept``, partial aggregates) and project 1..``horizon`` months
-    after its last observed month. Negative projections are floored at 0.
-    """
-    t = (F.year("data_referencia") * 12 + F.month("data_referencia")).cast("double")
-    fit = (history.select(*VEHICLE, "data_referencia", "preco_medio", t.alias("t"))
-           .groupBy(*VEHICLE)
-           .agg(F.count(F.lit(1)).alias("n_obs"),
-                F.regr_slope("preco_medio", "t").alias("slope"),
-                F.regr_intercept("preco_medio", "t").alias("intercept"),
-                F.max("data_referencia").alias("ultimo_mes"),
-                F.max_by("preco_medio", "data_referencia").alias("ultimo_preco"),
-                F.max("t").alias("t_last"))
-           .where(F.col("n_obs") >= min_months))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizonte")
-    out = fit.select("*", steps)
-    pred = F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("horizonte"))
-    return out.select(
-        *VEHICLE,
-        F.add_months("ultimo_mes", F.col("horizonte")).alias("data_referencia"),
-        F.col("horizonte").cast("int").alias("horizonte"),
-        F.greatest(pred, F.lit(0.0)).alias("preco_previsto"),
-        "slope", "n_obs", "ultimo_mes", "ultimo_preco",
-    )
-
-
 # ---------------------------------------------------------------- quantiles
 
 def brand_price_quantiles(prices: DataFrame) -> DataFrame:

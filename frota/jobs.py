@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frota.functions import text as tx
-from frota.operators import clusters, matching, names, ngram, quality, sensitive
-from frota.plans import alternatives, analytics, forecast, gold, history, incremental, runlog, silver
+from frota.operators import clusters, matching, names, ngram, pseudonyms, quality, sensitive
+from frota.plans import alternatives, analytics, build, forecast, gold, history, incremental, losses, ownership, runlog, silver
 from frota.sources import landed_csv, price_api, refetch, risk_pages
 from frota.session import materialize
 from frota.streaming import streams
@@ -54,6 +54,16 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
     return vehicle_360(spark, root)
 
 
+def vehicle_360_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The vehicle view after one whole run from responses, pages and landed files, into a lake folder of its own."""
+    responses, pages, landed = _responses(spark, root), read_table(spark, root, "risk_pages"), _landed(spark, root)
+    times = [responses.select(F.max("fetched_at").alias("t")), pages.select(F.max("fetched_at")), landed.select(F.max("modified_at"))]
+    run_ts = times[0].union(times[1]).union(times[2]).select(F.max("t")).first()[0]
+    lake = build.Lake(streams.fresh_folder(spark, "lake"))
+    build.refresh_vehicle_view(spark, lake, responses, pages, landed, run_ts)
+    return lake.read(spark, "gold", "veiculos_360")
+
+
 # ------------------------------------------------------------- analytics ---
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +96,11 @@ def vehicle_360_history(spark: SparkSession, root: str) -> DataFrame:
     return history.vehicle_360_history(price_history(spark, root), risk_history(spark, root), silver_quotes(spark, root))
 
 
+def ownership_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly loss of value plus insurance of each vehicle priced in the latest month."""
+    return ownership.ownership_cost(price_history(spark, root), quote_stats(spark, root))
+
+
 def safer_alternatives(spark: SparkSession, root: str) -> DataFrame:
     """Similarly priced models with less theft, for each vehicle of the latest month."""
     return alternatives.safer_alternatives(vehicle_360(spark, root))
@@ -201,6 +216,11 @@ def mask_sensitive(spark: SparkSession, root: str) -> DataFrame:
     return sensitive.mask_sensitive(read_table(spark, root, "policyholders"))
 
 
+def pseudonymize_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Policyholders with keyed pseudonyms; the key comes from the environment."""
+    return pseudonyms.pseudonymize_holders(read_table(spark, root, "policyholders"), pseudonyms.secret_key())
+
+
 def scan_sensitive(spark: SparkSession, root: str) -> DataFrame:
     """Sensitive-pattern hits per text column of the policyholder table."""
     return sensitive.scan_sensitive(read_table(spark, root, "policyholders"))
@@ -215,6 +235,15 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def conversion_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Source texts of the three bronze tables that typing turns into NULL."""
+    out = None
+    for t in losses.CONVERSIONS:
+        part = losses.conversion_losses(read_table(spark, root, t), t)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def brand_alias_audit(spark: SparkSession, root: str) -> DataFrame:
     """Raw brand spellings per source with canonical brand and row count."""
     return names.brand_alias_audit({
@@ -449,17 +478,25 @@ def price_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- entities ---
 
-def name_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Vehicle names of all sources grouped into similarity clusters per brand."""
-    sources = [silver_prices(spark, root).select("marca", "modelo"),
-               silver_risk(spark, root).select("marca", "modelo"),
-               read_table(spark, root, "raw_seguros").select("marca", "modelo")]
+def _vehicle_names(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical brand and model key of every vehicle name, with the source that holds it."""
+    sources = {"fipe": silver_prices(spark, root), "susep": silver_risk(spark, root), "seguros": read_table(spark, root, "raw_seguros")}
     names_ = None
-    for s in sources:
-        part = s.select("marca", "modelo").distinct().select(
-            tx.canonical_brand("marca").alias("marca_norm"), tx.model_key("modelo").alias("modelo_chave"))
+    for source, rows in sources.items():
+        part = rows.select("marca", "modelo").distinct().select(
+            F.lit(source).alias("fonte"), tx.canonical_brand("marca").alias("marca_norm"), tx.model_key("modelo").alias("modelo_chave"))
         names_ = part if names_ is None else names_.unionByName(part)
-    return clusters.name_clusters(materialize(names_.distinct()))
+    return names_
+
+
+def name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle names of all sources grouped into similarity clusters per brand."""
+    return clusters.name_clusters(materialize(_vehicle_names(spark, root).select("marca_norm", "modelo_chave").distinct()))
+
+
+def name_similarity_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity of all model keys of one brand, whichever sources hold them."""
+    return clusters.scored_names(_vehicle_names(spark, root))
 
 
 def approx_name_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -120,3 +120,18 @@ def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAUL
     out = known.join(joined.select(F.col("id").alias("component"), F.col("component").alias("cluster_id")), "component")
     size = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return out.join(size, "cluster_id").select("marca_norm", "modelo_chave", "cluster_id", "cluster_size")
+
+
+def scored_names(names: DataFrame, threshold: float = 85.0, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Every pair of model keys within a brand with its score and the sources that hold each.
+
+    ``names`` has ``fonte``, ``marca_norm`` and ``modelo_chave``. Pairs with
+    ``ligados`` are the links whose components ``name_clusters`` gives.
+    """
+    keys = materialize(names.where(F.col("modelo_chave") != "").groupBy("marca_norm", "modelo_chave")
+                       .agg(F.array_sort(F.collect_set("fonte")).alias("fontes")))
+    one, other = (keys.select("marca_norm", F.col("modelo_chave").alias(f"modelo_{x}"), F.col("fontes").alias(f"fontes_{x}")) for x in "ab")
+    pairs = salted_join(one, other, ["marca_norm"], ["marca_norm", "modelo_a"], salts).where(F.col("modelo_a") < F.col("modelo_b"))
+    scored = score_pairs(pairs, "modelo_a", "modelo_b")
+    return pairs.join(scored, ["modelo_a", "modelo_b"]).select(
+        "marca_norm", "modelo_a", "modelo_b", "score", "fontes_a", "fontes_b", (F.col("score") >= threshold).alias("ligados"))

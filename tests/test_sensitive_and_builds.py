@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frota.operators import quality, sensitive
-from frota.plans import build, incremental, runlog
+from frota.plans import build, gold, incremental, runlog, silver
 from frota.plans import stored as tables
 from frota.sources import landed_csv, price_api, risk_pages
 from frota.tables import read_table
@@ -109,8 +109,7 @@ def test_theft_risk_from_page_to_silver(spark, sf_small, tmp_path):
     lake = build.Lake(str(tmp_path / "lake"))
     pages = read_table(spark, sf_small, "risk_pages")
     folder = build.build_risk_extract(spark, lake, pages, T)
-    landed = landed_csv.landed_files(spark, folder).withColumn("source", F.lit("susep"))
-    build.build_bronze(spark, lake, landed, "susep", T)
+    build.build_bronze_from_folder(spark, lake, folder, "susep", T)
     bronze = lake.read(spark, "bronze", "raw_susep")
     records = risk_pages.risk_records(pages)
     times = [sorted(str(r[0]) for r in df.select("data_extracao").collect()) for df in (bronze, records)]
@@ -145,3 +144,29 @@ def test_missing_input_is_reported(spark, sf_small, tmp_path):
     assert "no landed file" in states["ingest_fipe"][1]
     folder = build.build_price_extract(spark, lake, responses, T)
     assert spark.read.option("header", True).csv(folder).count() == price_api.price_records(responses).count()
+
+
+def test_whole_refresh(spark, sf_small, tmp_path):
+    """The stored view equals the one worked out from the inputs at once; a failed check leaves it as it was."""
+    lake = build.Lake(str(tmp_path / "lake"))
+    responses, pages, landed = (read_table(spark, sf_small, t) for t in ("price_api_responses", "risk_pages", "landed_csv"))
+    build.refresh_vehicle_view(spark, lake, responses, pages, landed, T)
+
+    def bronze(source, extract=None):
+        rows = landed_csv.bronze_rows(landed, source, T)
+        return rows if extract is None else rows.unionByName(extract.drop("page_id", "row_number", "codigo_tabela_referencia", "codigo_marca", "codigo_modelo"), True)
+
+    prices = silver.silver_prices(bronze("fipe", price_api.price_records(responses)))
+    risk = silver.silver_risk(bronze("susep", risk_pages.risk_records(pages)), T)
+    want = gold.vehicle_360(prices, risk, silver.quote_stats(silver.silver_quotes(bronze("seguros")).withColumn("data_ingestao", F.lit(T))))
+    got = lake.read(spark, "gold", "veiculos_360")
+    whole = lambda df: sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in df.collect())
+    assert whole(got) == whole(want) and got.count() > 0
+    assert job_states(spark, lake)["refresh_veiculos_360"][0] == "SUCCESS"
+    before = {t: len(tables.complete_versions(spark, lake.table("bronze", t))) for t in build.BRONZE_TABLES.values()}
+    for r, l in ((responses.where(F.col("endpoint") != price_api.REF_LIST), landed), (responses, landed.where("source <> 'seguros'"))):
+        with pytest.raises(ValueError):
+            build.refresh_vehicle_view(spark, lake, r, pages, l, T)
+    assert before == {t: len(tables.complete_versions(spark, lake.table("bronze", t))) for t in before}
+    ends = [r.status for r in spark.read.parquet(lake.events).where("job = 'refresh_veiculos_360'").orderBy("ts").collect()]
+    assert ends == ["RUNNING", "SUCCESS", "RUNNING", "FAILED", "RUNNING", "FAILED"]

@@ -45,8 +45,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     left = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
     level = left / F.sum("weight").over(rest)
     shared = (sizes.withColumn("weight", weight)
-              .withColumn("level", level).withColumn("full", level * F.col("weight") >= limit)
-              .withColumn("level", F.min(F.when(~F.col("full"), F.struct(F.col("source_size") / F.col("weight"), "level")))
+              .withColumn("level", level).withColumn("full", level * F.col("weight") >= limit).withColumn("nth", F.row_number().over(tight))
+              .withColumn("level", F.min(F.when(~F.col("full"), F.struct("nth", "level")))
                           .over(Window.partitionBy())["level"]))
     return shared.select("source", "source_size", F.when(F.col("full"), limit).otherwise(F.col("level") * F.col("weight")).alias("target"))
 
@@ -88,7 +88,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = MOS
     """``(id, size, source_size, target, copies, taken)`` for each row of ``docs``.
 
     ``size`` is the number of words, ``taken`` is ``copies`` times ``size``.
-    Rows without words have no copies. Equal rows share their copies as evenly
+    The words taken from a source miss its target by half of its largest
+    document at most. Rows without words have no copies. Equal rows share their copies as evenly
     as whole numbers allow. The same rows give the same copies, however they
     are spread over files and tasks.
     """
@@ -103,13 +104,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = MOS
     planned = planned.withColumn("part", F.col("expected") - F.floor("expected"))
     planned = stored(planned, "mixing-plan")
     level = planned.where((F.col("part") > EPSILON) & (F.col("part") < 1 - EPSILON)) \
-                   .select(F.xxhash64("source").alias("tree"), F.struct("key", "size", "part", (
-                       F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / F.lit(float(1 << 30))).alias("draw")).alias("unit"))
+                   .select(F.xxhash64("source").alias("tree"), unit_of(F.col("key"), F.col("size"), F.col("part"), F.lit(0.0)).alias("unit"))
     count = level.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     raised = []
     while True:
         # Large documents meet at the first levels; a level's groups are spread by the keys' hashes.
         groups = max(1, -(-count // GROUP))
+        # A document that moved up draws anew, or its luck so far would decide its next pairing too.
+        draw = F.pmod(F.xxhash64("unit.key", F.lit("draw"), F.lit(len(raised))), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        level = level.withColumn("unit", F.col("unit").withField("draw", draw))
         settled = (level.groupBy("tree", F.pmod(F.xxhash64("unit.key", F.lit(len(raised))), F.lit(groups)).alias("group"))
                    .agg(settle(F.reverse(F.array_sort(F.collect_list(F.struct("unit.size", "unit.key", "unit"))))
                                ["unit"]).alias("state")))

@@ -204,10 +204,16 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
     name = F.when(F.col("first").isNotNull(), F.concat(
         F.lit("<urn:page:"), F.coalesce(F.col("first.page_id").cast("string"), F.lit("")), F.lit(":"),
         F.substring_index("first.archive", "/", -1), F.lit(":"), F.col("first.place").cast("string"), F.lit(">")))
-    rows = records.select("archive", "place", name.alias("first")).repartition("archive").sortWithinPartitions("archive", "place")
+    rows = records.select("archive", "place", name.alias("first"))
+    rows = one_task_each(rows).sortWithinPartitions("archive", "place")
     return stored(rows.mapInPandas(rewrite, INDEXED), "archive-index")
 
 
+def one_task_each(rows: DataFrame) -> DataFrame:
+    """Deal archives to as many tasks as there are archives: a row is short, but stands for a large file."""
+    return rows.repartition(max(1, rows.select("archive").distinct().count()), "archive")
+
+
 def read_archives(archives: DataFrame) -> DataFrame:
     """Read every record of the archives named in column ``archive``.
 
@@ -226,7 +232,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows = []
                 yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return archives.select("archive").distinct().mapInPandas(read, READ)
+    return one_task_each(archives.select("archive").distinct()).mapInPandas(read, READ)
 
 
 def described(fields: dict[str, str], stream: BinaryIO) -> tuple:

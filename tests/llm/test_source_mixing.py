@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from frota.llm import source_mixing
 
@@ -58,5 +59,16 @@ def test_each_document_has_its_expected_copies(spark):
     assert len({tuple(r.copies for r in run) for run in runs}) > 6
 
 
+def test_no_document_is_favoured(spark, monkeypatch):
+    """Many sources alike, each settled in three levels: documents of every size get their share on average."""
+    monkeypatch.setattr(source_mixing, "GROUP", 4)
+    rows = spark.range(8000).selectExpr("explode(sequence(1, 16)) as n", "format_string('%05d', id) as source", "id as s")
+    docs = rows.selectExpr("s * 100 + n as doc_id", "repeat('w ', 20 + n) as text", "source")
+    got = source_mixing.mix(docs, weights=(3, 7)).groupBy("size").agg(
+        F.avg(F.when(F.col("target") < F.col("source_size"), F.col("copies"))).alias("few"), F.avg(F.when(F.col("target") > F.col("source_size"), F.col("copies"))).alias("many"))
+    for r in got.collect():
+        assert r.few == pytest.approx(0.6, abs=0.03) and r.many == pytest.approx(1.4, abs=0.03), r
+
+
 def test_empty_table(spark):
     assert source_mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

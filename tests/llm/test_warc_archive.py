@@ -6,6 +6,7 @@ import hashlib
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from frota.llm import warc_archive
 
@@ -46,5 +47,11 @@ def test_each_record_can_be_read_alone(spark, tmp_path):
     assert texts == {f"page {i}" for i in range(20)}
 
 
+def test_small_archives_spread_over_tasks(spark):
+    archives = spark.createDataFrame([(f"a/{i}", n) for i in range(40) for n in range(3)], "archive string, place int").coalesce(1)
+    dealt = warc_archive.one_task_each(archives).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("archive").alias("archives")).collect()
+    assert len(dealt) > 20 and sum(r.archives for r in dealt) == 40
+
+
 def test_empty_table(spark):
     assert warc_archive.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -51,7 +51,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that the sources come near their targets; ``copy`` counts from 1."""
+    """Repeat or drop documents so that the sources come near their targets.
+
+    ``copy`` counts each document's copies from 1. If the documents have a column of that name, it is ``copy_2`` and so on.
+    """
+    name = next(n for n in ("copy", *(f"copy_{i}" for i in range(2, len(docs.columns) + 3))) if n not in docs.columns)
     keyed = docs.withColumn("_key", row_key())
     plan = (source_mixing.mix(keyed, weights=(5, 2, 1), most=3, id_col="_key").groupBy("_key")
             .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where(F.col("_copies") > 0))
@@ -59,7 +63,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     own = F.floor(F.col("_copies") / F.col("_rows")) + F.when(F.col("_nth") <= F.col("_copies") % F.col("_rows"), 1).otherwise(0)
     return (keyed.join(plan, "_key").withColumn("_nth", nth).withColumn("_own", own).where(F.col("_own") > 0)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "_own"))).select(*docs.columns, "copy"))
+            .withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), "_own"))).select(*docs.columns, name))
 
 
 STAGES = [

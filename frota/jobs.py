@@ -6,6 +6,7 @@ the caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -440,9 +441,9 @@ def run_log_stream(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------- incremental ---
 
 def _midpoint_ingestion(df: DataFrame):
-    """Load time halfway between the first and the last load of a table."""
+    """Load time halfway between the first and the last load of a table; None without loads."""
     r = df.select(F.min("data_ingestao").alias("a"), F.max("data_ingestao").alias("b")).first()
-    return r["a"] + (r["b"] - r["a"]) / 2
+    return r["a"] and r["a"] + (r["b"] - r["a"]) / 2
 
 
 def silver_risk_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -471,7 +472,7 @@ def price_snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     prices = silver_prices(spark, root)
     month = prices.select(F.max("data_referencia")).first()[0]
     run_ts = read_table(spark, root, "raw_fipe").select(F.max("data_ingestao")).first()[0]
-    folder = incremental.export_price_snapshot(spark, prices, month, run_ts,
+    folder = incremental.export_price_snapshot(spark, prices, month, run_ts or dt.datetime.now(dt.timezone.utc),
                                                streams.fresh_folder(spark, "price-snapshot"))
     return incremental.read_csv_snapshot(spark, folder, incremental.SNAPSHOT_SCHEMA)
 

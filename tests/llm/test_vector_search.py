@@ -23,9 +23,8 @@ def slow(rows, k):
 
 @pytest.mark.parametrize("k", [1, 5])
 def test_matches_all_scores(spark, monkeypatch, k):
-    monkeypatch.setattr(vector_search, "VECTORS", 60)
-    monkeypatch.setattr(vector_search, "QUERIES", 20)
-    monkeypatch.setattr(vector_search, "STEP", 7)
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 20 * 6 * 8)
+    monkeypatch.setattr(vector_search, "TOGETHER", 7)
     rng = random.Random(8)
     near = [rng.gauss(0, .3) for _ in range(6)]
     rows = [(i, [rng.gauss(0, .3) for _ in range(6)]) for i in range(200)] + [(300 + i, near) for i in range(90)]
@@ -41,3 +40,16 @@ def test_empty_and_single(spark):
     table = spark.createDataFrame([(0, [1.0])], "vec_id long, embedding array<float>")
     assert vector_search.top_k(table, F.lit(True)).count() == 0
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_exact_vectors_are_read(spark, monkeypatch):
+    read = []
+    scores = vector_search.exact_scores
+    monkeypatch.setattr(vector_search, "exact_scores", lambda pairs, *rest: read.append(pairs) or scores(pairs, *rest))
+    rng = random.Random(3)
+    common = [rng.gauss(0, .1) for _ in range(32)]
+    rows = [(i, common if i % 3 == 0 else [rng.gauss(0, .1) for _ in range(32)]) for i in range(3000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert vector_search.top_k(table, F.col("vec_id") % 50 == 0).count() == 300
+    queries = 41  # different vectors among the 60 that ask
+    assert sum(pairs.count() for pairs in read) < 30 * queries

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from frota.functions import text as tx
 from frota.operators import clusters, matching, names, ngram, pseudonyms, quality, sensitive
-from frota.plans import alternatives, analytics, build, forecast, gold, history, incremental, losses, ownership, runlog, silver
+from frota.plans import (alternatives, analytics, build, documents, forecast, gold, history, incremental, losses, ownership,
+                         price_index, runlog, silver, star_schema)
 from frota.sources import landed_csv, price_api, refetch, risk_pages
 from frota.session import materialize
 from frota.streaming import streams
@@ -65,6 +66,23 @@ def vehicle_360_refresh(spark: SparkSession, root: str) -> DataFrame:
     return lake.read(spark, "gold", "veiculos_360")
 
 
+def vehicle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per vehicle model with prices, theft figures and offers."""
+    prices = silver_prices(spark, root)
+    return documents.vehicle_documents(analytics.price_history(prices), prices, silver_risk(spark, root), silver_quotes(spark, root))
+
+
+def bi_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The model dimension of the dashboard tables, which are published to a lake folder of their own."""
+    prices, risk = silver_prices(spark, root), silver_risk(spark, root)
+    tables = star_schema.star_schema(
+        materialize(analytics.price_history(prices)), risk_history(spark, root), silver_quotes(spark, root), prices, risk,
+        read_table(spark, root, "raw_seguros"), materialize(matching.name_mapping(risk, prices)))
+    lake = build.Lake(streams.fresh_folder(spark, "lake"))
+    build.build_star_schema(spark, lake, tables)
+    return lake.read(spark, "gold", "estrela_modelos").drop("id_marca")
+
+
 # ------------------------------------------------------------- analytics ---
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +125,11 @@ def safer_alternatives(spark: SparkSession, root: str) -> DataFrame:
     return alternatives.safer_alternatives(vehicle_360(spark, root))
 
 
+def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index per brand that follows the same vehicles."""
+    return price_index.brand_price_index(silver_prices(spark, root))
+
+
 def brand_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest-rank price quartiles per brand and month."""
     return analytics.brand_price_quantiles(silver_prices(spark, root))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frota.operators.matching import DEFAULT_SALTS, salted_join, score_pairs
+from frota.operators.matching import PAIRS_IN_SPLIT, split_join, score_pairs
 from frota.session import materialize
 
 
@@ -88,7 +88,7 @@ def shared_word_links(names: DataFrame) -> DataFrame:
     return across.select("src", "dst").union(within.select("src", F.col("id").alias("dst"))).distinct()
 
 
-def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAULT_SALTS) -> DataFrame:
+def name_clusters(nodes: DataFrame, threshold: float = 85.0, split: int = PAIRS_IN_SPLIT) -> DataFrame:
     """Clusters of (marca_norm, modelo_chave) nodes within each brand.
 
     Names whose score the length bounds above put over the threshold are joined
@@ -109,7 +109,7 @@ def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAUL
     right = known.select("marca_norm", F.col("modelo_chave").alias("other"), F.col("component").alias("dst"), "inside")
     longer = F.greatest(F.length("one"), F.length("other"))
     shorter = F.least(F.length("one"), F.length("other"))
-    pairs = (salted_join(left, right, ["marca_norm"], ["marca_norm", "one"], salts)
+    pairs = (split_join(left, right, ["marca_norm"], ["marca_norm", "one"], split)
              .where((F.col("src") != F.col("dst")) & (F.col("inside") | (F.col("one") < F.col("other")))))
     if threshold > FAR_LENGTHS_MAX_SCORE:
         pairs = pairs.where(longer < 8 * shorter)
@@ -122,7 +122,7 @@ def name_clusters(nodes: DataFrame, threshold: float = 85.0, salts: int = DEFAUL
     return out.join(size, "cluster_id").select("marca_norm", "modelo_chave", "cluster_id", "cluster_size")
 
 
-def scored_names(names: DataFrame, threshold: float = 85.0, salts: int = DEFAULT_SALTS) -> DataFrame:
+def scored_names(names: DataFrame, threshold: float = 85.0, split: int = PAIRS_IN_SPLIT) -> DataFrame:
     """Every pair of model keys within a brand with its score and the sources that hold each.
 
     ``names`` has ``fonte``, ``marca_norm`` and ``modelo_chave``. Pairs with
@@ -131,7 +131,7 @@ def scored_names(names: DataFrame, threshold: float = 85.0, salts: int = DEFAULT
     keys = materialize(names.where(F.col("modelo_chave") != "").groupBy("marca_norm", "modelo_chave")
                        .agg(F.array_sort(F.collect_set("fonte")).alias("fontes")))
     one, other = (keys.select("marca_norm", F.col("modelo_chave").alias(f"modelo_{x}"), F.col("fontes").alias(f"fontes_{x}")) for x in "ab")
-    pairs = salted_join(one, other, ["marca_norm"], ["marca_norm", "modelo_a"], salts).where(F.col("modelo_a") < F.col("modelo_b"))
+    pairs = split_join(one, other, ["marca_norm"], ["marca_norm", "modelo_a"], split).where(F.col("modelo_a") < F.col("modelo_b"))
     scored = score_pairs(pairs, "modelo_a", "modelo_b")
     return pairs.join(scored, ["modelo_a", "modelo_b"]).select(
         "marca_norm", "modelo_a", "modelo_b", "score", "fontes_a", "fontes_b", (F.col("score") >= threshold).alias("ligados"))

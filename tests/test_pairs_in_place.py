@@ -1,6 +1,6 @@
 """Pairs of names are judged where they are joined, so that they are never shuffled."""
 
-from frota.operators import ngram
+from frota.operators import matching, ngram
 
 
 def plan(capsys, df):
@@ -9,6 +9,12 @@ def plan(capsys, df):
     return capsys.readouterr().out
 
 
+def test_similarity_of_a_brand_is_scored_in_place(spark, capsys):
+    names = spark.createDataFrame([("FIAT", "UNO"), ("FIAT", "PALIO")], "marca_norm string, modelo_norm string")
+    text = plan(capsys, matching.name_similarity(names, names))
+    assert "Exchange" not in text[:text.index("ArrowEvalPython")]
+
+
 def test_only_similar_candidates_are_shuffled(spark, capsys):
     names = spark.createDataFrame([("FIAT UNO",), ("FIAT PALIO",)], "nome string")
     text = plan(capsys, ngram.similar_name_pairs(names, names))

@@ -1,6 +1,6 @@
 """Pairs of names are judged where they are joined, so that they are never shuffled."""
 
-from frota.operators import matching, ngram
+from frota.operators import clusters, matching, ngram
 
 
 def plan(capsys, df):
@@ -15,6 +15,12 @@ def test_similarity_of_a_brand_is_scored_in_place(spark, capsys):
     assert "Exchange" not in text[:text.index("ArrowEvalPython")]
 
 
+def test_similarity_of_all_sources_is_scored_in_place(spark, capsys):
+    names = spark.createDataFrame([("fipe", "FIAT", "UNO"), ("susep", "FIAT", "PALIO")], "fonte string, marca_norm string, modelo_chave string")
+    text = plan(capsys, clusters.scored_names(names))
+    assert "Exchange" not in text[:text.index("ArrowEvalPython")]
+
+
 def test_only_similar_candidates_are_shuffled(spark, capsys):
     names = spark.createDataFrame([("FIAT UNO",), ("FIAT PALIO",)], "nome string")
     text = plan(capsys, ngram.similar_name_pairs(names, names))

@@ -8,11 +8,13 @@ one round at most. Rounds grow with the logarithm of the longest chain.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frota.functions.name_search import NameSearch
 from frota.functions.similarity import similarity_udf
-from frota.operators.matching import PAIRS_IN_SPLIT, split_join, score_pairs
+from frota.operators.matching import PAIRS_IN_SPLIT, PAIRS_IN_TILE, search_tiles, split_join
 from frota.session import materialize
 
 
@@ -62,10 +64,8 @@ def _to_roots(hooks: DataFrame) -> DataFrame:
         hooks = longer.select("id", F.coalesce("_next", "root").alias("root"))
 
 
-# Bounds of the similarity by the length ratio r of the two keys: with
-# r >= 8 it is at most 60 (0.6 * 100; the plain ratio is at most 200 / 9);
-# with 1.5 <= r < 8 and a shared token it is at least 0.95 * 0.9 * 100.
-FAR_LENGTHS_MAX_SCORE = 0.6 * 100.0
+# Bound of the similarity by the length ratio r of the two keys: with
+# 1.5 <= r < 8 and a shared token it is at least 0.95 * 0.9 * 100.
 SHARED_TOKEN_MIN_SCORE = 0.95 * 0.9 * 100.0
 
 
@@ -89,10 +89,22 @@ def shared_word_links(names: DataFrame) -> DataFrame:
     return across.select("src", "dst").union(within.select("src", F.col("id").alias("dst"))).distinct()
 
 
-def name_clusters(nodes: DataFrame, threshold: float = 85.0, split: int = PAIRS_IN_SPLIT) -> DataFrame:
+def _links(threshold: float):
+    """Search of a tile for the different clusters that names scoring at least ``threshold`` join."""
+    def search(names: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if names.empty or others.empty:
+            return pd.DataFrame({"src": [], "dst": []}, dtype=str)
+        cluster = dict(zip(others["other"], others["dst"]))
+        alike = NameSearch(cluster).alike(names["one"].tolist(), threshold)
+        links = {(src, cluster[other]) for src, found in zip(names["src"], alike) for other in found}
+        return pd.DataFrame([(src, dst) for src, dst in links if src != dst], columns=["src", "dst"], dtype=str)
+    return search
+
+
+def name_clusters(nodes: DataFrame, threshold: float = 85.0, split: int = PAIRS_IN_TILE) -> DataFrame:
     """Clusters of (marca_norm, modelo_chave) nodes within each brand.
 
-    Names whose score the length bounds above put over the threshold are joined
+    Names whose score the length bound above puts over the threshold are joined
     first, by a few links. Of the rest, only pairs from different clusters can
     change anything, and one side of each is outside the brand's largest cluster.
     """
@@ -107,16 +119,8 @@ def name_clusters(nodes: DataFrame, threshold: float = 85.0, split: int = PAIRS_
     known = materialize(known.join(largest, "marca_norm", "left")
                         .withColumn("inside", F.coalesce(F.col("component") == F.col("largest"), F.lit(True))))
     left = known.where(~F.col("inside")).select("marca_norm", F.col("modelo_chave").alias("one"), F.col("component").alias("src"))
-    right = known.select("marca_norm", F.col("modelo_chave").alias("other"), F.col("component").alias("dst"), "inside")
-    longer = F.greatest(F.length("one"), F.length("other"))
-    shorter = F.least(F.length("one"), F.length("other"))
-    pairs = (split_join(left, right, ["marca_norm"], ["marca_norm", "one"], split)
-             .where((F.col("src") != F.col("dst")) & (F.col("inside") | (F.col("one") < F.col("other")))))
-    if threshold > FAR_LENGTHS_MAX_SCORE:
-        pairs = pairs.where(longer < 8 * shorter)
-    pairs = pairs.select("src", "dst", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    scored = score_pairs(pairs, "a", "b")
-    links = pairs.join(scored.where(F.col("score") >= threshold), ["a", "b"]).select("src", "dst")
+    right = known.select("marca_norm", F.col("modelo_chave").alias("other"), F.col("component").alias("dst"))
+    links = search_tiles(left, right, ["marca_norm"], ["one"], _links(threshold), "src string, dst string", split)
     joined = connected_components(known.select(F.col("component").alias("id")), links)
     out = known.join(joined.select(F.col("id").alias("component"), F.col("component").alias("cluster_id")), "component")
     size = out.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

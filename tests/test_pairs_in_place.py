@@ -1,5 +1,6 @@
 """Pairs of names are judged where they are joined, so that they are never shuffled."""
 
+from frota.functions.name_search import NameSearch
 from frota.operators import clusters, matching, ngram
 
 
@@ -25,3 +26,12 @@ def test_only_similar_candidates_are_shuffled(spark, capsys):
     names = spark.createDataFrame([("FIAT UNO",), ("FIAT PALIO",)], "nome string")
     text = plan(capsys, ngram.similar_name_pairs(names, names))
     assert text.index("Exchange") < text.index("array_intersect")
+
+
+def test_clusters_score_few_pairs(spark):
+    # Made-up names without shared words: bounds leave few pairs to be scored.
+    names = ["".join(chr(65 + (n * k) % 26) for k in (1, 3, 5, 7, 9, 11)) + str(n) for n in range(80)]
+    possible = sum(int((most >= 85).sum()) for _, most, _ in NameSearch(names)._bounds(names))
+    assert possible < len(names) ** 2 / 10
+    nodes = spark.createDataFrame([("FIAT", n) for n in names], "marca_norm string, modelo_chave string")
+    assert clusters.name_clusters(nodes).count() == 80

@@ -13,27 +13,27 @@ def month_of(time: str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def known_by_month(history: DataFrame, versions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each key and month with any price: the newest risk version and the premiums up to the month's end.
+def with_known(history: DataFrame, versions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows of ``history`` with the newest risk version and the mean premium up to their month's end.
 
     Nothing that happens within a month tells two of its days apart here, so
     each key's versions and premiums are first reduced to one row a month. The
-    running choice then passes over as many rows as the key has months, however
-    many quotes a popular vehicle has.
+    running choice then passes over these and the key's prices, however many
+    quotes a popular vehicle has. Prices are read once, not again for a join.
     """
-    risk = versions.groupBy("chave_join", month_of("valid_from").alias("data_referencia")).agg(
-        F.max_by(F.struct("indice_roubo_pct", "veiculos_expostos", "sinistros"), "valid_from").alias("risco"))
+    risk = (versions.where(F.col("chave_join").isNotNull())
+            .groupBy("chave_join", month_of("valid_from").alias("data_referencia")).agg(
+        F.max_by(F.struct("indice_roubo_pct", "veiculos_expostos", "sinistros"), "valid_from").alias("risco")))
     premiums = (quotes.where(F.col("chave_join").isNotNull() & F.col("valor_seguro").isNotNull())
                 .groupBy("chave_join", month_of("data_ingestao").alias("data_referencia"))
                 .agg(F.sum("valor_seguro").alias("premios"), F.count("*").alias("cotacoes")))
-    priced = history.select("chave_join", "data_referencia", F.lit(True).alias("priced")).distinct()
-    months = (priced.unionByName(risk, allowMissingColumns=True).unionByName(premiums, allowMissingColumns=True)
-              .groupBy("chave_join", "data_referencia")
-              .agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("priced", "risco", "premios", "cotacoes"))))
-    so_far = Window.partitionBy("chave_join").orderBy("data_referencia").rowsBetween(Window.unboundedPreceding, 0)
-    return (months.select("chave_join", "data_referencia", "priced",
-                          F.last("risco", ignorenulls=True).over(so_far).alias("risco"),
-                          F.try_divide(F.sum("premios").over(so_far), F.sum("cotacoes").over(so_far)).alias("premio_mensal_medio"))
+    priced = history.select(*VEHICLE, "data_referencia", "preco_medio", F.lit(True).alias("priced"))
+    rows = priced.unionByName(risk, allowMissingColumns=True).unionByName(premiums, allowMissingColumns=True)
+    # A range takes in all rows of the month, in whatever order they come.
+    so_far = Window.partitionBy("chave_join").orderBy("data_referencia").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.select(*VEHICLE, "data_referencia", "preco_medio", "priced",
+                        F.last("risco", ignorenulls=True).over(so_far).alias("risco"),
+                        F.try_divide(F.sum("premios").over(so_far), F.sum("cotacoes").over(so_far)).alias("premio_mensal_medio"))
             .where("priced").drop("priced"))
 
 
@@ -43,8 +43,7 @@ def vehicle_360_history(history: DataFrame, versions: DataFrame, quotes: DataFra
     ``versions`` is the risk history, ``quotes`` the silver quotes. What was
     extracted or loaded later than a month never changes its rows.
     """
-    known = known_by_month(history, versions, quotes)
-    joined = history.select(*VEHICLE, "data_referencia", "preco_medio").join(known, ["chave_join", "data_referencia"], "left")
+    joined = with_known(history, versions, quotes)
     rate = m.claim_rate_pct("risco.sinistros", "risco.veiculos_expostos")
     return joined.select(
         *VEHICLE, "data_referencia", "preco_medio", F.col("risco.indice_roubo_pct").alias("indice_roubo_pct"), rate.alias("sinistro_rate_pct"),

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from frota.plans import history
+from frota.plans import analytics, history, silver
 
 PRICES = "chave_join string, ano_modelo long, tipo_combustivel string, data_referencia date, preco_medio double"
 VERSIONS = "chave_join string, valid_from timestamp, indice_roubo_pct double, veiculos_expostos double, sinistros double"
@@ -52,3 +52,25 @@ def test_later_rows_change_nothing(spark):
     after = view(spark, prices, [v for v in versions if v[1] < cut], [q for q in quotes if q[2] < cut])
     past = [k for k in before if next_month(k[2]) <= cut]
     assert past and all(before[k] == after[k] for k in past)
+
+
+def test_prices_are_read_once(spark, capsys):
+    tables = spark.createDataFrame([], PRICES), spark.createDataFrame([], VERSIONS), spark.createDataFrame([], QUOTES)
+    capsys.readouterr()
+    history.vehicle_360_history(*tables).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "Scan" in line]
+    assert sum("data_referencia#" in line for line in scans) == 1
+
+
+def test_texts_of_prices_are_parsed_once(spark, capsys):
+    texts = ["marca", "modelo", "combustivel", "valor", "data_consulta", "origem_arquivo"]
+    row = ("Fiat", "Uno", "Flex", "R$ 10,00", "maio de 2024", "a.csv")
+    rows = [row, row, (*row[:3], "n/d", *row[4:]), (*row[:4], "2024-05", "a.csv"), (None, *row[1:])]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in texts))
+    raw = raw.selectExpr("*", "2020L AS ano", "timestamp '2024-05-02' AS data_ingestao")
+    months = analytics.price_history(silver.silver_prices(raw))
+    assert [(r.preco_medio, r.n_rows) for r in months.collect()] == [(10.0, 2)]
+    capsys.readouterr()
+    months.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("regexp" in line for line in filters)

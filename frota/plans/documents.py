@@ -23,8 +23,8 @@ def vehicle_documents(history: DataFrame, prices: DataFrame, risk: DataFrame, qu
     stays small however many rows a popular model has: all rows are reduced to
     these before a document is put together.
     """
-    names = (prices.select(vehicle_key("marca", "modelo").alias("chave_join"), "marca", "modelo")
-             .where(F.col("chave_join").isNotNull()).groupBy("chave_join", "marca", "modelo").agg(F.count("*").alias("n")))
+    names = (prices.where(F.col("marca").isNotNull() & F.col("modelo").isNotNull()).groupBy("marca", "modelo").agg(F.count("*").alias("n"))
+             .select(vehicle_key("marca", "modelo").alias("chave_join"), "marca", "modelo", "n"))
     common = latest_per_key(names, ["chave_join"], [("n", "desc"), ("marca", "asc"), ("modelo", "asc")]).drop("n")
     months = F.array_sort(F.collect_list(F.struct(F.col("data_referencia").alias("mes"), F.col("preco_medio").alias("preco"))))
     version = F.struct(*last_if_null("ano_modelo"), *last_if_null("tipo_combustivel"), "precos")

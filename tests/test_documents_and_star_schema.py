@@ -83,3 +83,10 @@ def test_facts_without_a_model_are_not_published(spark, tmp_path):
         star_schema.check_references(good | {"modelos": ids((1, 1, 1), (1, 1, 2))})
     with pytest.raises(FileNotFoundError):
         lake.read(spark, "gold", "estrela_modelos")
+
+
+def test_spellings_are_counted_before_they_get_keys(docs, capsys):
+    capsys.readouterr()
+    docs.explain()
+    groupings = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=[" in line and "marca#" in line]
+    assert groupings and not any("chave_join" in line for line in groupings)

@@ -35,3 +35,11 @@ def test_clusters_score_few_pairs(spark):
     assert possible < len(names) ** 2 / 10
     nodes = spark.createDataFrame([("FIAT", n) for n in names], "marca_norm string, modelo_chave string")
     assert clusters.name_clusters(nodes).count() == 80
+
+
+def test_names_are_searched_in_few_parts_of_the_catalog(spark):
+    # Made-up names; the catalog holds more of them than a tile of 100 pairs is high.
+    names = spark.createDataFrame([("FIAT", f"UNO {n}", "FIAT", 1, 100.0, 0.0) for n in range(40)],
+                                  "marca_norm string, modelo_norm string, cand_marca string, brand_rank int, score_marca double, _least double")
+    catalog = spark.createDataFrame([("FIAT", f"PALIO {n}") for n in range(60)], "cand_marca string, cand_modelo string")
+    assert matching._scored_candidates(names, catalog, 100, []).count() == 40

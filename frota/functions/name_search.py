@@ -1,13 +1,16 @@
 """Search many names for the ones most similar to another, scoring only few of them.
 
 Two names can be no more alike than the characters and words they share allow.
-These are counted for all names at once; ``sim`` then scores those names whose
-bound reaches what is looked for, so the result is that of scoring every pair.
+These are counted for all names at once. Short names may have all their characters
+in a long one, so such pairs are then bounded by the characters they share in the
+same order. ``sim`` scores those names whose bound reaches what is looked for, so
+the result is that of scoring every pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 
@@ -16,6 +19,7 @@ from frota.functions.similarity import sim
 REPEATS = 8  # of a character in a name that are counted one by one
 SLACK = 1e-3  # for rounding in bounds
 BLOCK = 256  # names looked up at a time
+LONGEST = 64  # characters of a name that are compared in order with many others at a time
 
 
 def word_set_length(name: str) -> int:
@@ -23,6 +27,36 @@ def word_set_length(name: str) -> int:
     return sum(map(len, words)) + max(len(words) - 1, 0)
 
 
+def sorted_words(name: str) -> str:
+    return " ".join(sorted(name.split()))
+
+
+class Spellings:
+    """Many names at once, to count the characters that another one has in the same order."""
+
+    def __init__(self, names: list[str]) -> None:
+        self._codes = {ch: code for code, ch in enumerate(sorted(set().union(*names)), 1)}
+        self._letters = np.zeros((len(names), LONGEST), np.int32)
+        self._length = np.array([len(n) for n in names])
+        for row, name in enumerate(names):
+            self._letters[row, :len(name)] = [self._codes[ch] for ch in name[:LONGEST]]
+
+    def in_order(self, name: str, at: np.ndarray) -> np.ndarray:
+        """``similarity.lcs`` of ``name`` with the names ``at``; the shorter length, which is no less, if one is over ``LONGEST``."""
+        length = self._length[at]
+        if len(name) > LONGEST:
+            return np.minimum(length, len(name))
+        places = np.zeros(len(self._codes) + 1, np.uint64)
+        for place, ch in enumerate(name):
+            places[self._codes.get(ch, 0)] |= np.uint64(1 << place)
+        places[0] = 0
+        left = np.full(len(at), ~np.uint64(0))
+        for letter in places[self._letters[at, :length.max(initial=0)].T]:
+            met = left & letter
+            left = (left + met) | (left - met)
+        return np.where(length > LONGEST, np.minimum(length, len(name)), np.bitwise_count(~left))
+
+
 class NameSearch:
     """``names`` in plain text order, ready to be searched."""
 
@@ -40,6 +74,7 @@ class NameSearch:
             for word in set(name.split()):
                 holders.setdefault(word, []).append(at)
         self._holders = {word: np.array(at) for word, at in holders.items()}
+        self._spelled, self._sorted = Spellings(self.names), Spellings([sorted_words(n) for n in self.names])
 
     @staticmethod
     def _marks(name: str) -> tuple[list[tuple[str, int]], int]:
@@ -55,8 +90,12 @@ class NameSearch:
             table[row, [self._columns[m] for m in marks if m in self._columns]] = 1
         return table, beyond
 
-    def _bounds(self, names: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """Each name with two figures for all names searched: the most that the score can be, and the score where it is plain, else -1."""
+    def _bounds(self, names: list[str], floors: Iterable[float] = repeat(0.0)) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Each name with two figures for all names searched: the most that the score can be, and the score where it is plain, else -1.
+
+        Bounds are drawn tighter where they reach the name's floor and the best plain score.
+        """
+        floors = iter(floors)
         for start in range(0, len(names), BLOCK):
             block = names[start:start + BLOCK]
             table, beyond = self._counted(block)
@@ -79,12 +118,17 @@ class NameSearch:
                 most = np.where(near, whole, np.maximum(scale * part, by_word))
                 plain = np.where(~near & shared & (part < 95 - SLACK), by_word, -1.0)
                 plain[common == 0] = 0.0
+                far = np.flatnonzero(~near & (plain < 0) & (most + SLACK >= max(next(floors), plain.max(initial=0))))
+                if far.size:
+                    part, by_order = (200 * n / (least[far] + n) for n in (self._spelled.in_order(name, far), self._sorted.in_order(sorted_words(name), far)))
+                    most[far] = np.minimum(most[far], np.maximum(scale[far] * part, np.where(shared[far], by_word[far], 0.95 * scale[far] * by_order)))
+                    plain[far] = np.where(shared[far] & (part < 95 - SLACK), by_word[far], -1.0)
                 yield name, most + SLACK, plain
 
     def best(self, names: list[str], least: list[float]) -> list[str | None]:
         """The most similar name for each of ``names``, the first in text order of equals; None if it scores below ``least``."""
         found = []
-        for (name, most, plain), floor in zip(self._bounds(names), least):
+        for (name, most, plain), floor in zip(self._bounds(names, least), least):
             at = int(plain.argmax())
             top = round(float(plain[at]), 8)
             rest = np.flatnonzero((plain < 0) & (most >= max(top, floor)))
@@ -99,6 +143,6 @@ class NameSearch:
 
     def alike(self, names: list[str], threshold: float) -> Iterator[list[str]]:
         """For each of ``names`` all names that score at least ``threshold`` with it."""
-        for name, most, plain in self._bounds(names):
+        for name, most, plain in self._bounds(names, repeat(threshold)):
             yield [self.names[at] for at in np.flatnonzero((most >= threshold) & ((plain < 0) | (plain >= threshold))).tolist()
                    if plain[at] >= 0 or sim(name, self.names[at]) >= threshold]

@@ -58,5 +58,14 @@ def test_pairs_grow_with_the_number_of_vehicles(spark):
     assert alternatives.met_models(versions, 10.0, 5).count() < 1000 * 5 * 30
 
 
+def test_few_models_leave_the_comparison(spark):
+    """Made-up vehicles: the widest block of each band has enough safe models to rule out most others."""
+    rng = random.Random(8)
+    rows = [(f"m{i}", 2020, "Flex", 40_000.0 + 20 * i, rng.random()) for i in range(1000)]
+    versions = alternatives.priced_versions(spark.createDataFrame(rows, COLUMNS))
+    met = alternatives.met_models(versions, 10.0, 5).where("_index < indice_roubo_pct")
+    assert met.count() < 1000 * 5 * 4
+
+
 def test_empty_view(spark):
     assert alternatives.safer_alternatives(spark.createDataFrame([], COLUMNS)).collect() == []

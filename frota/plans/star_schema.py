@@ -41,12 +41,14 @@ def risk_models(history: DataFrame, risk: DataFrame, mapping: DataFrame) -> Data
 
 def model_names(prices: DataFrame, raw_seguros: DataFrame, risk: DataFrame, owners: DataFrame) -> DataFrame:
     """Each model's brand and name in its most common spelling, from prices if it has any, else from quotes, else from risk rows."""
-    priced = prices.where(F.col("data_referencia").isNotNull() & F.col("valor_float").isNotNull())
+    # Spellings are counted before they get keys, and rows without month or price drop out by their count: either would
+    # otherwise parse the texts of every row once more.
+    priced = F.count(F.when(F.col("data_referencia").isNotNull(), F.col("valor_float")))
     own = vehicle_key("marca", "modelo").alias("chave_modelo")
-    spelled = (priced.select(own, F.lit(1).alias("fonte"), "marca", "modelo")
-               .unionByName(raw_seguros.select(own, F.lit(2).alias("fonte"), "marca", "modelo"))
-               .unionByName(risk.join(owners, "chave_join").select("chave_modelo", F.lit(3).alias("fonte"), "marca", "modelo")))
-    counted = spelled.where(F.col("chave_modelo").isNotNull()).groupBy("chave_modelo", "fonte", "marca", "modelo").agg(F.count("*").alias("n"))
+    spelled = lambda rows, source, n: rows.groupBy("marca", "modelo").agg(n.alias("n")).select(own, F.lit(source).alias("fonte"), "marca", "modelo", "n")
+    risky = risk.join(owners, "chave_join").groupBy("chave_modelo", "marca", "modelo").agg(F.count("*").alias("n"))
+    counted = (spelled(prices, 1, priced).unionByName(spelled(raw_seguros, 2, F.count("*"))).unionByName(risky.withColumn("fonte", F.lit(3)))
+               .where(F.col("chave_modelo").isNotNull() & (F.col("n") > 0)))
     return latest_per_key(counted, ["chave_modelo"], [("fonte", "asc"), ("n", "desc"), ("marca", "asc"), ("modelo", "asc")])
 
 
@@ -56,11 +58,14 @@ def star_schema(history: DataFrame, versions: DataFrame, quotes: DataFrame, pric
 
     ``history`` and ``versions`` are the price and risk histories; ``mapping``
     is the name mapping. Every row of the histories and every quote with a key
-    is one fact, repeats included.
+    is one fact, repeats included. What several tables are made of is stored
+    once, without columns that none of them has, so they can be read repeatedly.
     """
-    owners = risk_models(history, risk, mapping)
+    history = materialize(history.select(*VEHICLE, "data_referencia", "preco_medio", "n_rows"))
+    owners = materialize(risk_models(history, risk, mapping))
     thefts = materialize(versions.join(owners, "chave_join", "left").withColumn("chave_modelo", F.coalesce("chave_modelo", "chave_join")))
-    offers = quotes.where(F.col("chave_join").isNotNull())
+    offers = materialize(quotes.where(F.col("chave_join").isNotNull())
+                         .select("chave_join", "seguradora_padrao", "valor_seguro", "franquia_valor", "data_ingestao"))
     facts = {"precos": history.select(F.col("chave_join").alias("chave_modelo")), "roubos": thefts.select("chave_modelo"),
              "seguros": offers.select(F.col("chave_join").alias("chave_modelo"))}
     counted = None
@@ -77,7 +82,7 @@ def star_schema(history: DataFrame, versions: DataFrame, quotes: DataFrame, pric
     return {
         "marcas": models.select("id_marca", brand.alias("marca")).distinct(),
         "modelos": models,
-        "veiculos": history.select(vehicle, model_id("chave_join").alias("id_modelo"), "ano_modelo", "tipo_combustivel").distinct(),
+        "veiculos": materialize(history.select(vehicle, model_id("chave_join").alias("id_modelo"), "ano_modelo", "tipo_combustivel").distinct()),
         "precos": history.select(vehicle, "data_referencia", "preco_medio", "n_rows"),
         "roubos": thefts.select(model_id("chave_modelo").alias("id_modelo"), "valid_from", "valid_to", "indice_roubo_pct", "veiculos_expostos",
                                 "sinistros", "is_current"),

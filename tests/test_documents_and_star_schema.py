@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from frota import jobs
 from frota.plans import build, star_schema
 from frota.plans.documents import vehicle_documents
+from frota.session import materialize
 
 JAN, FEB = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -90,3 +91,11 @@ def test_spellings_are_counted_before_they_get_keys(docs, capsys):
     docs.explain()
     groupings = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate(keys=[" in line and "marca#" in line]
     assert groupings and not any("chave_join" in line for line in groupings)
+
+
+def test_monthly_prices_are_stored_once(spark, sf_small, monkeypatch):
+    stored = []
+    for module in (jobs, star_schema, build):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(df.columns) or materialize(df), raising=False)
+    jobs.bi_star_schema(spark, sf_small)
+    assert [c for c in stored if "preco_medio" in c] == [["chave_join", "ano_modelo", "tipo_combustivel", "data_referencia", "preco_medio", "n_rows"]]
